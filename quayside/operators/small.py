@@ -1,0 +1,23 @@
+"""Size-checked broadcasts for small configuration tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a configuration table may have to be broadcast explicitly.
+BROADCAST_ROW_LIMIT = 10_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count reads only as many rows as the limit allows. A larger table is returned
+    unmarked and Spark picks the join strategy (adaptive execution still broadcasts it
+    at run time if its measured size is small).
+    """
+    if df.isStreaming:
+        return df
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
