@@ -54,3 +54,62 @@ def write_json_log(spark: SparkSession, root: str, min_level: str = "INFO",
     path = path or work_path(spark, "json-log")
     logs.write_json_log(read_table(spark, root, "log_events"), path, min_level)
     return logs.read_json_log(spark, path)
+
+
+# DuckDB statements of the same results, over the input tables registered as views.
+DERIVE_ALERTS_SQL = """
+SELECT l.log_id, l.run_id, l.ts, r.subject, coalesce(r.prefix, '') || coalesce(l.detail, '') AS message,
+       coalesce(r.is_error, false) AS is_error
+FROM log_events l JOIN alert_rules r ON l.event = r.event
+"""
+
+_ROUTED_SQL = f"""
+SELECT a.*, p.policy_id, p.channel, p.targets
+FROM ({DERIVE_ALERTS_SQL}) a JOIN alert_policies p
+  ON coalesce(p.enabled, false)
+ AND CASE WHEN a.is_error THEN coalesce(p.on_failure, false) ELSE coalesce(p.on_success, false) END
+"""
+
+ROUTE_ALERTS_SQL = f"SELECT log_id, policy_id, channel, is_error FROM ({_ROUTED_SQL})"
+
+ALERT_OUTBOX_SQL = f"""
+SELECT log_id, policy_id, run_id, ts, channel,
+       coalesce(array_to_string(targets, ', '), '') AS destination,
+       CASE WHEN channel = 'email' THEN (CASE WHEN is_error THEN '[ERROR] ' ELSE '[SUCCESS] ' END) || subject END
+         AS title,
+       CASE WHEN channel = 'chat' THEN (CASE WHEN is_error THEN '[ERROR] ' ELSE '[SUCCESS] ' END) || message
+            ELSE message END AS body,
+       is_error
+FROM ({_ROUTED_SQL})
+"""
+
+ALERT_VOLUME_BY_CHANNEL_DAY_SQL = f"""
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, channel, is_error, count(*) AS messages,
+       count(DISTINCT run_id) AS runs
+FROM ({ALERT_OUTBOX_SQL})
+GROUP BY 1, 2, 3
+"""
+
+ALERT_DELIVERY_FAILURES_SQL = """
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
+       CASE event WHEN 'email_alert_failed' THEN 'email' ELSE 'chat' END AS channel,
+       detail, count(*) AS lines, count(DISTINCT run_id) AS runs
+FROM log_events
+WHERE event IN ('email_alert_failed', 'chat_alert_failed')
+GROUP BY 1, 2, 3
+"""
+
+_LEVEL_SQL = "upper(regexp_replace(level, '^[\\s\\p{Z}\\x{85}\\x{1c}-\\x{1f}]+|[\\s\\p{Z}\\x{85}\\x{1c}-\\x{1f}]+$', '', 'g'))"
+
+LOG_LEVEL_COUNTS_SQL = f"""
+SELECT to_timestamp(floor(epoch_us(ts) / 3600000000.0) * 3600) AS hour_start,
+       {_LEVEL_SQL} AS level_norm, count(*) AS lines
+FROM log_events
+GROUP BY 1, 2
+"""
+
+WRITE_JSON_LOG_SQL = f"""
+SELECT * FROM log_events
+WHERE {_LEVEL_SQL} NOT IN ('DEBUG', 'INFO', 'WARNING', 'ERROR', 'CRITICAL')
+   OR {_LEVEL_SQL} IN ('INFO', 'WARNING', 'ERROR', 'CRITICAL')
+"""

@@ -71,3 +71,76 @@ def forecast_daily_volume(spark: SparkSession, root: str, horizon_days: int = 14
 def volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """UTC days whose record volume departs from the trailing four weeks."""
     return learn.volume_anomalies(records(spark, root))
+
+
+# DuckDB statements of the same results, over the input tables registered as views.
+_UTC_DAY_SQL = """CAST(year(date AT TIME ZONE 'UTC') AS INTEGER) AS year,
+       CAST(month(date AT TIME ZONE 'UTC') AS INTEGER) AS month,
+       CAST(day(date AT TIME ZONE 'UTC') AS INTEGER) AS day"""
+
+DAILY_PARTITION_STATS_SQL = f"""
+WITH d AS (SELECT *, count(*) AS copies FROM source_rows GROUP BY ALL)
+SELECT {_UTC_DAY_SQL},
+       CAST(sum(copies) AS BIGINT) AS rows,
+       count(*) AS distinct_rows,
+       count(DISTINCT account_id) AS accounts,
+       CAST(coalesce(sum(copies) FILTER (WHERE epoch_us(loaded_at) - epoch_us(date) >= 86400000000), 0) AS BIGINT)
+         AS late_rows
+FROM d
+GROUP BY 1, 2, 3
+"""
+
+DUPLICATE_REPORT_SQL = """
+WITH d AS (SELECT *, count(*) AS copies FROM source_rows GROUP BY ALL)
+SELECT src_file, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_rows,
+       CAST(sum(copies) - count(*) AS BIGINT) AS duplicate_rows
+FROM d
+GROUP BY src_file
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT CAST(floor((epoch_us(loaded_at) - epoch_us(date)) / 86400000000.0) AS BIGINT) AS lag_days,
+       count(*) AS rows
+FROM source_rows
+WHERE date IS NOT NULL
+GROUP BY 1
+"""
+
+HOT_KEY_REPORT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, account_id) AS INTEGER) AS rank,
+       account_id, count(*) AS rows,
+       count(*) / (SELECT count(*) FROM source_rows) AS share
+FROM source_rows
+WHERE account_id IS NOT NULL
+GROUP BY account_id
+QUALIFY rank <= 10
+"""
+
+RELANDED_RECORDS_SQL = """
+SELECT row_id, count(DISTINCT src_file) AS files, min(loaded_at) AS first_loaded_at,
+       max(loaded_at) AS last_loaded_at
+FROM source_rows
+WHERE row_id IS NOT NULL
+GROUP BY row_id
+HAVING count(DISTINCT src_file) >= 2
+"""
+
+AMENDED_ROW_IDS_SQL = """
+SELECT row_id, count(DISTINCT {'k': kind, 'a': amount}) AS versions, min(loaded_at) AS first_loaded_at,
+       max(loaded_at) AS last_loaded_at
+FROM source_rows
+GROUP BY row_id
+HAVING count(DISTINCT {'k': kind, 'a': amount}) >= 2
+"""
+
+_FOLD_SQL = "lower(regexp_replace(v, '^[\\s\\p{Z}\\x{85}\\x{1c}-\\x{1f}]+|[\\s\\p{Z}\\x{85}\\x{1c}-\\x{1f}]+$', '', 'g'))"
+
+CATEGORY_VARIANTS_SQL = f"""
+WITH v AS (
+  SELECT 'kind' AS column_name, kind AS v FROM source_rows
+  UNION ALL SELECT 'region', region FROM source_rows
+  UNION ALL SELECT 'currency', currency FROM source_rows)
+SELECT column_name, v AS raw_value, {_FOLD_SQL} AS normalized, count(*) AS rows
+FROM v
+GROUP BY column_name, v
+"""

@@ -94,3 +94,34 @@ def zorder_cluster(spark: SparkSession, root: str, files_per_partition: int = 4,
     days = rows.select("year", "month", "day").distinct().count()
     sinks.write_partitioned(rows, target, num_ranges=max(1, days * files_per_partition))
     return sinks.read_back(spark, target, rows.schema)
+
+
+# DuckDB statements of the same results, over the input tables registered as views.
+# UTC calendar parts of a timestamptz, whatever the DuckDB session time zone.
+UTC_PARTS_SQL = """CAST(year(date AT TIME ZONE 'UTC') AS INTEGER) AS year,
+       CAST(month(date AT TIME ZONE 'UTC') AS INTEGER) AS month,
+       CAST(day(date AT TIME ZONE 'UTC') AS INTEGER) AS day"""
+
+RECORD_COLUMNS_SQL = "row_id, date, account_id, kind, region, amount, currency, score, tags, attrs, note, src_file, loaded_at"
+
+TRANSFORM_RECORDS_SQL = f"""
+SELECT DISTINCT {RECORD_COLUMNS_SQL},
+       TIMESTAMPTZ '2024-04-01 00:00:00+00' AS processed_date,
+       {UTC_PARTS_SQL}
+FROM source_rows
+ORDER BY date NULLS FIRST
+"""
+
+STAMP_PROCESSED_SQL = f"""
+SELECT {RECORD_COLUMNS_SQL}, TIMESTAMPTZ '2024-04-01 00:00:00+00' AS processed_date
+FROM source_rows
+"""
+
+DERIVE_DATE_PARTS_SQL = f"""
+SELECT *, {UTC_PARTS_SQL}
+FROM source_rows
+"""
+
+DEDUP_ROWS_SQL = "SELECT DISTINCT * FROM source_rows"
+
+SORT_BY_DATE_SQL = "SELECT * FROM source_rows ORDER BY date NULLS FIRST"
