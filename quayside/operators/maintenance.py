@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quayside.operators import sinks
 from quayside.operators.transform import as_instant, quoted
 from quayside.session import work_path
-from quayside.sources.paths import is_data_file_name, last_segment, normalize_path
+from quayside.sources.paths import is_data_file_name, last_segment
 
 DEFAULT_RETAIN_HOURS = 168
 SMALL_FILE_BYTES = 128 * 1024 * 1024
@@ -114,31 +114,37 @@ def expired_files(files: DataFrame, as_of: datetime | str,
                     F.coalesce(F.col("removed_at"), F.col("modified_at")).alias("expired_since")))
 
 
-def _resolve_under(root: str, path: str) -> str | None:
-    """Absolute location of ``path`` (relative paths are taken below ``root``), or None
-    when it would fall outside ``root``."""
-    root_n = normalize_path(root).rstrip("/")
-    full = path if (path.startswith("/") or "://" in path or path.startswith("file:")) else f"{root_n}/{path}"
-    full_n = normalize_path(full)
-    return full_n if full_n.startswith(root_n + "/") else None
+def _delete_partition(root: str):
+    """A task function deleting the listed files that lie below ``root``.
 
+    It runs in Spark tasks and depends on pyarrow only, so executors need no copy of
+    this package.
+    """
+    import posixpath
+
+    def plain(path: str) -> str:
+        if path.startswith("file:"):
+            path = "/" + path[len("file:"):].lstrip("/")
+        return path
+
+    root_path = plain(root).rstrip("/")
 
-def _delete_partition(root: str):
     def delete(rows):
         from pyarrow import fs
-        if "://" in root:
-            filesystem, _ = fs.FileSystem.from_uri(root)
+        if "://" in root_path:
+            filesystem, base = fs.FileSystem.from_uri(root_path)
         else:
-            filesystem = fs.LocalFileSystem()
+            filesystem, base = fs.LocalFileSystem(), root_path
+        base = posixpath.normpath(base)
         for row in rows:
-            target = _resolve_under(root, row["path"])
-            if target is None:
+            path = plain(row["path"])
+            if "://" in path:
+                path = "/" + path.split("://", 1)[1].split("/", 1)[-1]
+            full = posixpath.normpath(path if path.startswith("/") else f"{base}/{path}")
+            if not full.startswith(base + "/"):
                 continue
-            if "://" in target:
-                target = target.split("://", 1)[1].split("/", 1)[1]
-                target = "/" + target
             try:
-                filesystem.delete_file(target)
+                filesystem.delete_file(full)
             except FileNotFoundError:
                 pass
     return delete
