@@ -88,16 +88,19 @@ def fixed_interval_retry(attempts: DataFrame, policy: RetryPolicy = COPY_SERVICE
     return retry_backoff(attempts.where(F.col("stage") == F.lit("copy")), policy)
 
 
-def run_aggregates(num_stages: int = 2, max_attempts: int = 3) -> list[Column]:
-    """Per-run aggregate expressions over distinct attempt rows (batch or streaming).
+def run_aggregates(num_stages: int = 2, max_attempts: int = 3,
+                   attempt_count: Column | None = None) -> list[Column]:
+    """Per-run aggregate expressions over attempt rows (batch or streaming).
 
     A stage succeeded when one of its attempts has ok true; it failed when none has
-    and an attempt numbered ``max_attempts`` or more has ok false.
+    and an attempt numbered ``max_attempts`` or more has ok false. ``attempt_count``
+    counts the run's attempts; the default counts rows, for distinct attempt rows.
     """
     stage_no, ok, attempt = F.col("stage_no"), F.col("ok"), F.col("attempt")
+    count = attempt_count if attempt_count is not None else F.count(F.lit(1))
     aggs = [
         F.min_by("pipeline", stage_no.cast("long") * F.lit(1 << 32) + attempt.cast("long")).alias("pipeline"),
-        F.count(F.lit(1)).alias("attempts"),
+        count.alias("attempts"),
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("last_ended_at"),
     ]
