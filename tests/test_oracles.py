@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from quayside.plans import alerts, files, profiles, records, runs
+from quayside.plans import alerts, files, landed, profiles, records, runs
 from tests.compare import diff, duck_rows, spark_rows
 from tests.conftest import data_root
 
@@ -52,6 +52,12 @@ CASES = {
     "alert_delivery_failures": (alerts.alert_delivery_failures, alerts.ALERT_DELIVERY_FAILURES_SQL),
     "log_level_counts": (alerts.log_level_counts, alerts.LOG_LEVEL_COUNTS_SQL),
     "write_json_log": (alerts.write_json_log, alerts.WRITE_JSON_LOG_SQL),
+    "parse_landed_json": (landed.parse_landed_json, landed.PARSE_LANDED_JSON_SQL),
+    "quarantine_landed_lines": (landed.quarantine_landed_lines, landed.QUARANTINE_LANDED_LINES_SQL),
+    "landed_schema_drift": (landed.landed_schema_drift, landed.LANDED_SCHEMA_DRIFT_SQL),
+    "invalid_dates_report": (landed.invalid_dates_report, landed.INVALID_DATES_REPORT_SQL),
+    "duplicate_landed_lines": (landed.duplicate_landed_lines, landed.DUPLICATE_LANDED_LINES_SQL),
+    "publish_landed_json": (landed.publish_landed_json, landed.PUBLISH_LANDED_JSON_SQL),
 }
 
 SCALES = ("sf0.001", "odd")
