@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.operators import sinks
+from quayside.functions.rows import row_fingerprint
+from quayside.operators.ranking import RANK, rank_within_groups, running_sum_within_groups
 from quayside.operators.transform import as_instant, quoted
 from quayside.session import work_path
 from quayside.sources.paths import is_data_file_name, last_segment
@@ -42,25 +44,30 @@ def small_file_report(files: DataFrame, small_bytes: int = SMALL_FILE_BYTES) ->
 def clustering_overlap(files: DataFrame) -> DataFrame:
     """Per table partition: files with date ranges, overlapping pairs, files without ranges.
 
-    Two closed ranges overlap when the later start is at or before the earlier end.
-    Sorting starts and ends of one partition into one event line, the number of pairs
-    is sum over ends of (starts at or before that end) minus n(n+1)/2, so no pair is
-    ever materialised.
+    Two closed ranges overlap when the later start is at or before the earlier end. Put
+    all starts and ends of one partition on one line, a start before an end at the same
+    instant; the pairs are then the sum over ends of (starts up to that end) minus
+    n(n+1)/2. Starts up to an end are its rank on the line minus its rank among ends,
+    both from :func:`rank_within_groups`, so no pair is formed and a partition holding
+    most files is still spread over many tasks.
     """
     live = files.where(F.col("live") & _is_data())
     ranged = F.col("min_date").isNotNull() & F.col("max_date").isNotNull()
     counts = live.groupBy(*TABLE_PARTITION).agg(
         F.count_if(ranged).alias("files"), F.count_if(~ranged).alias("unknown_files"))
     with_range = live.where(ranged)
-    events = (with_range.select(*TABLE_PARTITION, F.col("min_date").alias("t"), F.lit(0).alias("is_end"))
-              .unionByName(with_range.select(*TABLE_PARTITION, F.col("max_date").alias("t"),
+    events = (with_range.select(*TABLE_PARTITION, "path", F.col("min_date").alias("t"), F.lit(0).alias("is_end"))
+              .unionByName(with_range.select(*TABLE_PARTITION, "path", F.col("max_date").alias("t"),
                                              F.lit(1).alias("is_end"))))
-    running = (Window.partitionBy(*TABLE_PARTITION).orderBy("t", "is_end")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    starts_so_far = F.sum(1 - F.col("is_end")).over(running)
-    pairs = (events.withColumn("starts", starts_so_far).where(F.col("is_end") == 1)
-             .groupBy(*TABLE_PARTITION).agg(F.sum("starts").cast("long").alias("start_sum"),
-                                            F.count(F.lit(1)).alias("n")))
+    order = [F.col("t").asc(), F.col("is_end").asc(), F.col("path").asc()]
+    on_line = rank_within_groups(events, TABLE_PARTITION, order).where(F.col("is_end") == F.lit(1)) \
+        .select(*TABLE_PARTITION, "path", F.col(RANK).alias("r_all"))
+    among_ends = rank_within_groups(events.where(F.col("is_end") == F.lit(1)), TABLE_PARTITION, order) \
+        .select(*TABLE_PARTITION, "path", F.col(RANK).alias("r_end"))
+    starts = on_line.join(among_ends, TABLE_PARTITION + ["path"])
+    pairs = starts.groupBy(*TABLE_PARTITION).agg(
+        F.sum(F.col("r_all") - F.col("r_end")).cast("long").alias("start_sum"),
+        F.count(F.lit(1)).alias("n"))
     overlap = (F.col("start_sum") - F.col("n") * (F.col("n") + 1) / 2).cast("long")
     return (counts.join(pairs, TABLE_PARTITION, "left")
             .select(*TABLE_PARTITION, F.col("files").cast("long").alias("files"),
@@ -171,35 +178,48 @@ def compaction_bin_packing(files: DataFrame, target_bytes: int = SMALL_FILE_BYTE
     """Assign each partition's small live data files to rewrite bins of about ``target_bytes``.
 
     Files are taken smallest first and cut into consecutive runs whose sizes add up to
-    at most about the target (next-fit over a running sum), which a window computes in
-    one sorted pass per partition. Only bins of two or more files are worth a rewrite.
-    One row per file: its bin number and the bin's file count and bytes.
+    about the target (next-fit over a running sum, computed in one balanced pass by
+    :func:`running_sum_within_groups`). Only bins of two or more files are worth a
+    rewrite. One row per file: its bin number and the bin's file count and bytes.
     """
     small = files.where(F.col("live") & _is_data() & (F.col("size_bytes") < F.lit(small_bytes)))
-    order = Window.partitionBy(*TABLE_PARTITION).orderBy("size_bytes", "path")
-    running = F.sum("size_bytes").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    binned = small.withColumn(
-        "bin", F.floor((running - F.col("size_bytes")) / F.lit(target_bytes)).cast("int"))
-    per_bin = Window.partitionBy(*TABLE_PARTITION, "bin")
-    return (binned.select(*TABLE_PARTITION, "bin", "path", "size_bytes",
-                          F.count(F.lit(1)).over(per_bin).alias("bin_files"),
-                          F.sum("size_bytes").over(per_bin).cast("long").alias("bin_bytes"))
+    order = [F.col("size_bytes").asc(), F.col("path").asc()]
+    running = running_sum_within_groups(small, TABLE_PARTITION, order, F.col("size_bytes"))
+    binned = running.withColumn(
+        "bin", F.floor((F.col("_running") - F.col("size_bytes")) / F.lit(target_bytes)).cast("int"))
+    per_bin = binned.groupBy(*TABLE_PARTITION, "bin").agg(
+        F.count(F.lit(1)).alias("bin_files"), F.sum("size_bytes").cast("long").alias("bin_bytes"))
+    return (binned.join(per_bin, TABLE_PARTITION + ["bin"])
+            .select(*TABLE_PARTITION, "bin", "path", "size_bytes", "bin_files", "bin_bytes")
             .withColumn("worth_rewrite", F.col("bin_files") >= F.lit(2)))
 
 
 def rewrite_partitions(df: DataFrame, path: str, by: Iterable[str], sort_by: Iterable[str] = (),
                        max_rows_per_file: int | None = None) -> None:
-    """Write ``df`` so each partition value is written by one task, sorted by ``sort_by``.
-
-    With ``max_rows_per_file`` a partition of n rows becomes ceil(n / max) files that
-    follow one another in sort order; without it, one file per partition.
+    """Write ``df`` partitioned by ``by``, each file sorted by ``sort_by``.
+
+    Without ``max_rows_per_file`` each partition value becomes one file, written by one
+    task. With it, rows get their exact rank inside their partition
+    (:func:`rank_within_groups`, balanced even when one partition holds most rows), rank
+    blocks of ``max_rows_per_file`` become file numbers, and files are spread over tasks
+    by (partition, file number): a partition of n rows becomes ceil(n / max) files that
+    follow one another in sort order.
     """
     by, sort_by = list(by), list(sort_by)
-    keys = [quoted(c).asc_nulls_first() for c in by + sort_by]
-    laid_out = df.repartition(*[quoted(c) for c in by]).sortWithinPartitions(*keys)
-    writer = laid_out.write.mode("overwrite").partitionBy(*by).format("parquet")
+    sort_keys = [quoted(c).asc_nulls_first() for c in sort_by]
+    keys = [quoted(c).asc_nulls_first() for c in by] + sort_keys
+    writer_options = {}
     if max_rows_per_file:
-        writer = writer.option("maxRecordsPerFile", int(max_rows_per_file))
+        ranked = rank_within_groups(df, by, sort_keys + [row_fingerprint(df).asc()])
+        file_no = F.floor((F.col(RANK) - F.lit(1)) / F.lit(int(max_rows_per_file))).alias("_file_no")
+        numbered = ranked.select(*[quoted(c) for c in df.columns], file_no)
+        laid_out = (numbered.repartition(*[quoted(c) for c in by], F.col("_file_no"))
+                    .sortWithinPartitions(*[quoted(c).asc_nulls_first() for c in by], "_file_no", *sort_keys)
+                    .drop("_file_no"))
+        writer_options["maxRecordsPerFile"] = str(int(max_rows_per_file))
+    else:
+        laid_out = df.repartition(*[quoted(c) for c in by]).sortWithinPartitions(*keys)
+    writer = laid_out.write.mode("overwrite").partitionBy(*by).format("parquet").options(**writer_options)
     with sinks.microsecond_timestamps(df.sparkSession):
         writer.save(path)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.dates import add_seconds, seconds_between, utc_hour_of_day
 from quayside.functions.text import error_signature
+from quayside.operators.ranking import GROUP_SIZE, RANK, rank_within_groups
 
 ATTEMPT_KEY = ["run_id", "stage_no", "attempt"]
 
@@ -157,8 +158,9 @@ def run_duration_stats(attempts: DataFrame) -> DataFrame:
     """Per pipeline: run counts by outcome and nearest-rank p50 / p95 of finished runs.
 
     The nearest-rank percentile q is the value at rank ceil(q * N) of the pipeline's
-    finished durations in ascending order. Ranks come from a window sorted per
-    pipeline (spillable), never from an in-memory list of a group's values.
+    finished durations in ascending order. Ranks come from a range-partitioned global
+    sort (:func:`rank_within_groups`), so a pipeline holding most runs is ranked by many
+    tasks, and no group's values are ever held in one list.
     """
     outcomes = run_outcomes(attempts)
     counts = outcomes.groupBy("pipeline").agg(
@@ -166,15 +168,12 @@ def run_duration_stats(attempts: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "succeeded").alias("succeeded"),
         F.count_if(F.col("status") == "failed").alias("failed"),
         F.count_if(F.col("status") == "incomplete").alias("incomplete"))
-    finished = finished_runs(outcomes)
-    by_pipeline = Window.partitionBy("pipeline")
-    ranked = finished.select(
-        "pipeline", "duration_s",
-        F.row_number().over(by_pipeline.orderBy("duration_s", "run_id")).alias("rank"),
-        F.count(F.lit(1)).over(by_pipeline).alias("n"))
+    finished = finished_runs(outcomes).select("pipeline", "run_id", "duration_s")
+    ranked = rank_within_groups(finished, ["pipeline"], [F.col("duration_s").asc(), F.col("run_id").asc()])
+    rank, size = F.col(RANK), F.col(GROUP_SIZE)
     picks = ranked.groupBy("pipeline").agg(
-        F.max(F.when(F.col("rank") == F.ceil(F.col("n") * F.lit(0.5)), F.col("duration_s"))).alias("p50_s"),
-        F.max(F.when(F.col("rank") == F.ceil(F.col("n") * F.lit(0.95)), F.col("duration_s"))).alias("p95_s"))
+        F.max(F.when(rank == F.ceil(size * F.lit(0.5)), F.col("duration_s"))).alias("p50_s"),
+        F.max(F.when(rank == F.ceil(size * F.lit(0.95)), F.col("duration_s"))).alias("p95_s"))
     return (counts.join(picks, "pipeline", "left")
             .select("pipeline", "runs", "succeeded", "failed", "incomplete", "p50_s", "p95_s"))
 
@@ -207,27 +206,33 @@ def top_error_messages(attempts: DataFrame, k: int = 10) -> DataFrame:
 def time_to_recovery(attempts: DataFrame) -> DataFrame:
     """For each failed run, the next succeeded run of its pipeline and the time to it.
 
-    Failed and succeeded runs are merged into one time line per pipeline and scanned
-    from the latest instant backwards: a running ``last(ignorenulls)`` carries the
-    nearest later success, so each failed run finds its recovery in one pass, without
-    pairing runs. At equal instants a failure is seen before successes, so only runs
-    started strictly after the failure count.
+    Failed runs (at their end) and succeeded runs (at their start) form one time line per
+    pipeline, ordered by (instant, successes first, run id). The successes before a failed
+    run number its rank on the whole line minus its rank among failures, so the recovery
+    is the success numbered one more: an equi-join on (pipeline, success number). Ranks
+    come from :func:`rank_within_groups`, which stays balanced when one pipeline holds
+    most runs; no pairs of runs are formed. A success starting at the very instant of the
+    failure sorts before it and does not count.
     """
-    outcomes = run_outcomes(attempts).where(F.col("status").isin("failed", "succeeded"))
+    outcomes = run_outcomes(attempts).where(F.col("status").isin("failed", "succeeded")).checkpoint()
     failed = F.col("status") == F.lit("failed")
     events = outcomes.select(
-        "run_id", "pipeline", "status", "ended_at",
+        "run_id", "pipeline", "ended_at",
         F.when(failed, F.col("ended_at")).otherwise(F.col("started_at")).alias("t"),
         F.when(failed, F.lit(1)).otherwise(F.lit(0)).alias("kind"))
-    backwards = (Window.partitionBy("pipeline")
-                 .orderBy(F.col("t").desc_nulls_last(), F.col("kind").desc(), F.col("run_id").desc())
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    success = F.when(F.col("kind") == F.lit(0), F.struct(F.col("run_id").alias("id"), F.col("ended_at").alias("end")))
-    scanned = events.withColumn("next_ok", F.last(success, ignorenulls=True).over(backwards))
-    return (scanned.where(F.col("kind") == F.lit(1))
-            .select("run_id", "pipeline", F.col("ended_at").alias("failed_at"),
-                    F.col("next_ok.id").alias("recovered_by"),
-                    seconds_between(F.col("ended_at"), F.col("next_ok.end")).alias("recovery_s")))
+    order = [F.col("t").asc_nulls_first(), F.col("kind").asc(), F.col("run_id").asc()]
+    on_line = rank_within_groups(events, ["pipeline"], order).where(F.col("kind") == F.lit(1))
+    among_failures = rank_within_groups(events.where(F.col("kind") == F.lit(1)), ["pipeline"], order)
+    successes = rank_within_groups(events.where(F.col("kind") == F.lit(0)), ["pipeline"], order).select(
+        F.col("pipeline").alias("s_pipeline"), F.col(RANK).alias("s_number"),
+        F.col("run_id").alias("recovered_by"), F.col("ended_at").alias("s_end"))
+    failures = on_line.select("run_id", "pipeline", F.col("ended_at").alias("failed_at"), F.col(RANK).alias("r_all")) \
+        .join(among_failures.select("run_id", F.col(RANK).alias("r_fail")), "run_id")
+    nxt = failures.withColumn("want", F.col("r_all") - F.col("r_fail") + F.lit(1))
+    joined = nxt.join(successes, (nxt["pipeline"] == successes["s_pipeline"])
+                      & (nxt["want"] == successes["s_number"]) & nxt["failed_at"].isNotNull(), "left")
+    return joined.select("run_id", "pipeline", "failed_at", "recovered_by",
+                         seconds_between(F.col("failed_at"), F.col("s_end")).alias("recovery_s"))
 
 
 COPY_TIMEOUT_SECONDS = 7 * 24 * 3600
