@@ -36,6 +36,17 @@ def copy_stage(spark: SparkSession, landing: str, landing_out: str, format: str
     sinks.copy_merge_files(rows, landing_out, "parquet", num_files, sources=[landing])
 
 
+def copy_merge_landing(spark: SparkSession, landing: str, dst: str, format: str = "parquet",
+                       schema: T.StructType | None = None, num_files: int = 1) -> DataFrame:
+    """Merge every landed file below ``landing`` into ``num_files`` files at ``dst``; read back.
+
+    Duplicates are kept and no row is parsed or changed. A ``dst`` equal to, inside or
+    containing ``landing`` is refused.
+    """
+    copy_stage(spark, landing, dst, format, schema, num_files)
+    return sinks.read_back(spark, dst, schema)
+
+
 def transform_stage(spark: SparkSession, landing_out: str, target: str,
                     schema: T.StructType | None = None, at: datetime | str | None = None,
                     date_col: str = "date") -> DataFrame:
