@@ -18,6 +18,7 @@ from quayside.functions.rows import row_fingerprint
 from quayside.operators.ranking import RANK, rank_within_groups, running_sum_within_groups
 from quayside.operators.transform import as_instant, quoted
 from quayside.session import work_path
+from quayside.sources.files import list_files
 from quayside.sources.paths import is_data_file_name, last_segment
 
 DEFAULT_RETAIN_HOURS = 168
@@ -252,3 +253,37 @@ def optimize_zorder(spark: SparkSession, path: str, by: Iterable[str] = sinks.PA
                     col: str = "date", target_rows: int | None = None, schema=None) -> DataFrame:
     """Compact and cluster by ``col``: each file sorted, file ranges disjoint in a partition."""
     return optimize_table(spark, path, by, (col,), target_rows, schema)
+
+
+def _relative_to(root: str, file_uri):
+    """``file_uri`` (as Spark reports it, percent-encoded) relative to ``root``."""
+    import re
+    from quayside.sources.paths import normalize_path
+    base = normalize_path(root).rstrip("/")
+    base = base.split("://", 1)[1].split("/", 1)[1] if "://" in base else base.lstrip("/")
+    decoded = F.url_decode(F.regexp_replace(file_uri, r"\+", "%2B"))
+    return F.regexp_replace(decoded, r"^([a-zA-Z][a-zA-Z0-9+.-]*:)?(//[^/]*)?/*" + re.escape(base) + "/", "")
+
+
+def table_file_inventory(spark: SparkSession, root: str, table_name: str, date_col: str = "date",
+                         schema=None) -> DataFrame:
+    """The file inventory of a plain Parquet table folder, in the shape the reports take.
+
+    One row per file below ``root`` (files and folders whose names start with '_' or
+    '.' left out): path relative to ``root``, table name, partition folder, size, rows and
+    the [min, max] of ``date_col`` inside the file, modification time, and ``live`` =
+    the current table reads it. Without a transaction log nothing is ever superseded,
+    so ``removed_at`` is null; files the reader skips (markers, empty or stray files)
+    are not live. Statistics come from one scan of the date column, grouped by file.
+    """
+    listing = list_files(spark, root)
+    table = sinks.read_back(spark, root, schema)
+    stats = (table.select(_relative_to(root, F.col("_metadata.file_path")).alias("path"), F.col(date_col))
+             .groupBy("path").agg(F.count(F.lit(1)).alias("num_rows"), F.min(date_col).alias("min_date"),
+                                  F.max(date_col).alias("max_date")))
+    folder = F.regexp_extract(F.col("path"), r"^(.*)/[^/]*$", 1)
+    joined = listing.join(stats, "path", "left")
+    return joined.select(
+        "path", F.lit(table_name).alias("table_name"), folder.alias("partition"), "size_bytes",
+        F.col("num_rows").cast("long"), "min_date", "max_date", "modified_at",
+        F.lit(None).cast("timestamp").alias("removed_at"), F.col("num_rows").isNotNull().alias("live"))

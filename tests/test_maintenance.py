@@ -150,3 +150,21 @@ def test_list_files_includes_empty_and_skips_hidden(spark, scratch):
             f.write(body)
     got = {r.path: r.size_bytes for r in list_files(spark, root, fanout_depth=2).collect()}
     assert got == {"a b/x 1.parquet": 1, "a b/empty.parquet": 0, "top.parquet": 1, "d/e/f/g/deep.parquet": 1}
+
+
+def test_table_file_inventory_feeds_the_reports(spark, scratch):
+    rows, path = fragmented(spark, scratch)
+    open(os.path.join(path, "stray file.txt"), "w").close()
+    inv = maintenance.table_file_inventory(spark, path, "events", schema=rows.schema)
+    got = inv.collect()
+    data = [r for r in got if r.live]
+    assert sum(r.num_rows for r in data) == rows.count()
+    assert {r.path for r in got if not r.live} == {"stray file.txt"}
+    assert all(r.partition.startswith("year=") for r in data)
+    assert all(r.min_date is None or r.min_date <= r.max_date for r in data)
+    report = {r.partition: r.live_files for r in maintenance.small_file_report(inv).collect()}
+    on_disk = {}
+    for r in data:
+        on_disk[r.partition] = on_disk.get(r.partition, 0) + 1
+    assert report == on_disk
+    assert maintenance.clustering_overlap(inv).count() == len(on_disk)
