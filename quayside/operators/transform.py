@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.functions.dates import utc_date_parts
 from quayside.functions.rows import row_fingerprint
@@ -88,9 +89,16 @@ def dedup_rows(df: DataFrame) -> DataFrame:
 
     Spark's grouping compares nulls as equal, NaN as equal to NaN and -0.0 as equal to
     0.0 (also inside structs and arrays), and text byte by byte. The aggregate runs in
-    two phases, so repeated copies, however many, collapse before the shuffle.
+    two phases, so repeated copies, however many, collapse before the shuffle. Map
+    columns, which Spark cannot group, are compared as their entries sorted by key, so
+    two maps with the same entries are equal whatever their order.
     """
-    return df.dropDuplicates()
+    maps = [f.name for f in df.schema.fields if isinstance(f.dataType, T.MapType)]
+    if not maps:
+        return df.dropDuplicates()
+    keys = {f"_map_key_{i}": F.array_sort(F.map_entries(quoted(m))) for i, m in enumerate(maps)}
+    others = [c for c in df.columns if c not in maps]
+    return df.withColumns(keys).dropDuplicates(others + list(keys)).drop(*keys)
 
 
 def date_order(df: DataFrame, date_col: str = "date") -> list[Column]:

@@ -98,3 +98,11 @@ def test_derive_parts_from_dates_and_strings(spark):
     assert got[0] == (2024, 2, 29)
     assert got[1] == (None, None, None)
     assert got[2] == (None, None, None)
+
+
+def test_dedup_with_map_columns(spark):
+    df = spark.createDataFrame([(1, {"a": "1", "b": "2"}), (1, {"b": "2", "a": "1"}), (1, {"a": "1"}), (1, None)],
+                               "id long, context map<string,string>")
+    out = transform.dedup_rows(df).collect()
+    assert len(out) == 3
+    assert out[0].__fields__ == ["id", "context"]
