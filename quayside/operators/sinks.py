@@ -111,14 +111,16 @@ def replace_partitions(df: DataFrame, path: str, by: Iterable[str] = PARTITION_C
                       sources=sources, partition_overwrite="dynamic")
 
 
-def copy_merge_files(df: DataFrame, dst: str, format: str = "parquet", num_files: int = 1,
+def copy_merge_files(df: DataFrame, dst: str, format: str = "parquet", num_files: int | None = 1,
                      sources: Iterable[str] | None = None, **options) -> None:
     """Write all rows of ``df`` into ``num_files`` files at ``dst``, duplicates kept.
 
-    The read stays parallel; only the final write runs in ``num_files`` tasks.
+    The read stays parallel; only the final write runs in ``num_files`` tasks. With
+    ``num_files=None`` the rows are rebalanced into files of about the adaptive advisory
+    partition size instead, which is what a large copy needs: one file means one writer.
     """
     _guard(df, dst, sources)
-    merged = df.repartition(num_files)
+    merged = df.hint("rebalance") if num_files is None else df.repartition(num_files)
     with microsecond_timestamps(df.sparkSession):
         merged.write.mode("overwrite").format(format).options(**options).save(dst)
 

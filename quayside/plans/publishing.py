@@ -29,8 +29,9 @@ def _disjoint(**folders: str) -> None:
 
 
 def copy_stage(spark: SparkSession, landing: str, landing_out: str, format: str = "parquet",
-               schema: T.StructType | None = None, num_files: int = 1) -> None:
-    """Stage 1: merge every landed file below ``landing`` into ``num_files`` Parquet files."""
+               schema: T.StructType | None = None, num_files: int | None = 1) -> None:
+    """Stage 1: merge every landed file below ``landing`` into ``num_files`` Parquet files
+    (``None``: files of the adaptive advisory size)."""
     _disjoint(landing=landing, landing_out=landing_out)
     rows = scan_recursive(spark, landing, format, schema)
     sinks.copy_merge_files(rows, landing_out, "parquet", num_files, sources=[landing])
@@ -67,9 +68,12 @@ def transform_stage(spark: SparkSession, landing_out: str, target: str,
 def ingest_and_publish(spark: SparkSession, landing: str, landing_out: str, target: str,
                        format: str = "parquet", schema: T.StructType | None = None,
                        at: datetime | str | None = None, date_col: str = "date",
-                       num_files: int = 1) -> DataFrame:
+                       num_files: int | None = None) -> DataFrame:
     """Copy, then transform and publish. A failed stage raises and stops the rest.
 
+    The copy merges the landed files into files of the adaptive advisory size
+    (``num_files=1`` merges them into a single file, at the cost of a single writer).
+
     Both stages replace their output whole, so rerunning after a stop at any point with
     the same inputs and ``at`` gives the same table: nothing lost, nothing twice.
     """
