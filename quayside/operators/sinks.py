@@ -11,11 +11,9 @@ Plain Parquet has no transaction log, so two rules hold throughout:
 from __future__ import annotations
 
 import contextlib
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.functions.rows import row_fingerprint
 from quayside.operators.transform import quoted
@@ -152,19 +150,9 @@ def swap_in(spark: SparkSession, staged: str, target: str, retired: str) -> None
         raise OSError(f"could not move {staged} into {target}")
 
 
-def staging_name(prefix: str) -> str:
-    return f"{prefix}-{uuid.uuid4().hex[:12]}"
-
-
 def read_back(spark: SparkSession, path: str, schema=None, format: str = "parquet") -> DataFrame:
     """Read a written table, with partition discovery; pass ``schema`` for exact types."""
     reader = spark.read.format(format)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
-
-
-def with_partition_types(df: DataFrame) -> DataFrame:
-    """Cast discovered year/month/day partition columns to int."""
-    return df.select(*[F.col(c).cast("int").alias(c) if c in PARTITION_COLUMNS else quoted(c)
-                       for c in df.columns])
