@@ -145,7 +145,7 @@ FROM r JOIN st USING (run_id) LEFT JOIN f USING (run_id)
 
 RUN_DURATION_STATS_SQL = f"""
 WITH o AS ({RUN_OUTCOMES_SQL}),
-d AS (SELECT pipeline, (epoch_us(ended_at) - epoch_us(started_at)) / 1000000.0 AS duration_s,
+d AS (SELECT pipeline, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS duration_s,
              row_number() OVER (PARTITION BY pipeline ORDER BY epoch_us(ended_at) - epoch_us(started_at), run_id) AS rk,
              count(*) OVER (PARTITION BY pipeline) AS n
       FROM o WHERE status <> 'incomplete'),
@@ -190,7 +190,7 @@ WITH o AS ({RUN_OUTCOMES_SQL}),
 f AS (SELECT * FROM o WHERE status = 'failed'),
 s AS (SELECT * FROM o WHERE status = 'succeeded')
 SELECT f.run_id, f.pipeline, f.ended_at AS failed_at, r.run_id AS recovered_by,
-       (epoch_us(r.ended_at) - epoch_us(f.ended_at)) / 1000000.0 AS recovery_s
+       (epoch_us(r.ended_at) - epoch_us(f.ended_at)) / 1e6 AS recovery_s
 FROM f LEFT JOIN LATERAL (
   SELECT s.run_id, s.ended_at FROM s
   WHERE s.pipeline = f.pipeline AND s.started_at > f.ended_at
@@ -200,7 +200,7 @@ FROM f LEFT JOIN LATERAL (
 COPY_TIMEOUT_BREACHES_SQL = f"""
 WITH a AS ({_DISTINCT_ATTEMPTS_SQL}),
 e AS (SELECT *, (epoch_us(coalesce(ended_at, TIMESTAMPTZ '2024-04-15 00:00:00+00')) - epoch_us(started_at))
-                / 1000000.0 AS elapsed
+                / 1e6 AS elapsed
       FROM a WHERE stage = 'copy')
 SELECT run_id, attempt, started_at, ended_at, ended_at IS NULL AS still_running, elapsed - 604800 AS overrun_s
 FROM e WHERE elapsed > 604800
