@@ -225,34 +225,73 @@ def rewrite_partitions(df: DataFrame, path: str, by: Iterable[str], sort_by: Ite
         writer.save(path)
 
 
+def partition_key(by: Iterable[str]):
+    """The partition folder path Spark writes for a row, e.g. ``year=2024/month=1/day=5``."""
+    parts = []
+    for c in by:
+        value = F.coalesce(quoted(c).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+        parts.append(F.concat(F.lit(f"{c}="), value))
+    return F.concat_ws("/", *parts)
+
+
+def fragmented_partitions(spark: SparkSession, path: str, min_files: int = 2) -> list[str]:
+    """Partition folders of the table at ``path`` holding ``min_files`` data files or more.
+
+    The listing runs in Spark tasks; only the folder names, one per partition, reach
+    the Spark driver.
+    """
+    listing = list_files(spark, path)
+    folder = F.regexp_extract(F.col("path"), r"^(.*)/[^/]*$", 1)
+    counts = listing.groupBy(folder.alias("folder")).agg(F.count(F.lit(1)).alias("files"))
+    return [r.folder for r in counts.where(F.col("files") >= F.lit(min_files)).select("folder").collect()]
+
+
 def optimize_table(spark: SparkSession, path: str, by: Iterable[str] = sinks.PARTITION_COLUMNS,
                    sort_by: Iterable[str] = (), max_rows_per_file: int | None = None,
-                   schema=None) -> DataFrame:
+                   schema=None, only_fragmented: bool = False) -> DataFrame:
     """Compact (and, with ``sort_by``, cluster) the table at ``path`` in place.
 
     The new layout is written to a staging folder in the shared checkpoint folder and
-    then swapped in with two renames, so a reader never sees old and new files
-    together and a failed rewrite leaves the table as it was. The old files are kept
-    in the staging area, not deleted, for a later vacuum.
+    then swapped in with renames, so a failed rewrite leaves the table as it was. The
+    old files are moved aside, not deleted, for a later vacuum.
+
+    By default the whole table is rewritten and swapped at once: a reader sees the old
+    table or the new one, never files of both. With ``only_fragmented`` only partitions
+    holding several files are read, rewritten and swapped, one partition folder at a
+    time, which costs work in proportion to the fragmented part of the table; a reader
+    then never sees old and new files of one partition together, but may see some
+    partitions already rewritten and others not yet.
     """
+    by = list(by)
     table = sinks.read_back(spark, path, schema)
     schema = table.schema
+    if only_fragmented:
+        folders = fragmented_partitions(spark, path)
+        if not folders:
+            return table
+        table = table.where(partition_key(by).isin(folders))
     staged = work_path(spark, "optimize-staged")
+    retired = work_path(spark, "optimize-retired")
     rewrite_partitions(table, staged, by, sort_by, max_rows_per_file)
-    sinks.swap_in(spark, staged, path, work_path(spark, "optimize-retired"))
+    if only_fragmented:
+        for folder in folders:
+            sinks.swap_in(spark, f"{staged}/{folder}", f"{path.rstrip('/')}/{folder}", f"{retired}/{folder}")
+    else:
+        sinks.swap_in(spark, staged, path, retired)
     return sinks.read_back(spark, path, schema)
 
 
 def compact_files(spark: SparkSession, path: str, by: Iterable[str] = sinks.PARTITION_COLUMNS,
-                  max_rows_per_file: int | None = None, schema=None) -> DataFrame:
+                  max_rows_per_file: int | None = None, schema=None, only_fragmented: bool = False) -> DataFrame:
     """Rewrite each partition's files as one file, or files of at most ``max_rows_per_file``."""
-    return optimize_table(spark, path, by, (), max_rows_per_file, schema)
+    return optimize_table(spark, path, by, (), max_rows_per_file, schema, only_fragmented)
 
 
 def optimize_zorder(spark: SparkSession, path: str, by: Iterable[str] = sinks.PARTITION_COLUMNS,
-                    col: str = "date", target_rows: int | None = None, schema=None) -> DataFrame:
+                    col: str = "date", target_rows: int | None = None, schema=None,
+                    only_fragmented: bool = False) -> DataFrame:
     """Compact and cluster by ``col``: each file sorted, file ranges disjoint in a partition."""
-    return optimize_table(spark, path, by, (col,), target_rows, schema)
+    return optimize_table(spark, path, by, (col,), target_rows, schema, only_fragmented)
 
 
 def _relative_to(root: str, file_uri):

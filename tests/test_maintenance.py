@@ -168,3 +168,20 @@ def test_table_file_inventory_feeds_the_reports(spark, scratch):
         on_disk[r.partition] = on_disk.get(r.partition, 0) + 1
     assert report == on_disk
     assert maintenance.clustering_overlap(inv).count() == len(on_disk)
+
+
+def test_optimize_only_fragmented_partitions(spark, scratch):
+    rows = records(spark)
+    path = os.path.join(scratch, "t")
+    sinks.write_partitioned(rows, path, num_ranges=1)
+    day3 = rows.where(F.col("day") == 3)
+    with sinks.microsecond_timestamps(spark):
+        day3.repartition(4).write.mode("append").partitionBy("year", "month", "day").parquet(path)
+    untouched = os.path.join(path, "year=2024", "month=1", "day=2")
+    before = sorted(os.listdir(untouched))
+    back = maintenance.optimize_zorder(spark, path, schema=rows.schema, only_fragmented=True)
+    expected = sorted(map(str, rows.unionByName(day3).collect()))
+    assert sorted(map(str, back.collect())) == expected
+    assert sorted(os.listdir(untouched)) == before
+    day3_files = [f for f in os.listdir(os.path.join(path, "year=2024", "month=1", "day=3")) if f.endswith(".parquet")]
+    assert len(day3_files) == 1
