@@ -48,8 +48,8 @@ def clustering_overlap(files: DataFrame) -> DataFrame:
     Two closed ranges overlap when the later start is at or before the earlier end. Put
     all starts and ends of one partition on one line, a start before an end at the same
     instant; the pairs are then the sum over ends of (starts up to that end) minus
-    n(n+1)/2. Starts up to an end are its rank on the line minus its rank among ends,
-    both from :func:`rank_within_groups`, so no pair is formed and a partition holding
+    n(n+1)/2. The starts up to each end are a running count along the line
+    (:func:`running_sum_within_groups`), so no pair is formed and a partition holding
     most files is still spread over many tasks.
     """
     live = files.where(F.col("live") & _is_data())
@@ -61,14 +61,9 @@ def clustering_overlap(files: DataFrame) -> DataFrame:
               .unionByName(with_range.select(*TABLE_PARTITION, "path", F.col("max_date").alias("t"),
                                              F.lit(1).alias("is_end"))))
     order = [F.col("t").asc(), F.col("is_end").asc(), F.col("path").asc()]
-    on_line = rank_within_groups(events, TABLE_PARTITION, order).where(F.col("is_end") == F.lit(1)) \
-        .select(*TABLE_PARTITION, "path", F.col(RANK).alias("r_all"))
-    among_ends = rank_within_groups(events.where(F.col("is_end") == F.lit(1)), TABLE_PARTITION, order) \
-        .select(*TABLE_PARTITION, "path", F.col(RANK).alias("r_end"))
-    starts = on_line.join(among_ends, TABLE_PARTITION + ["path"])
-    pairs = starts.groupBy(*TABLE_PARTITION).agg(
-        F.sum(F.col("r_all") - F.col("r_end")).cast("long").alias("start_sum"),
-        F.count(F.lit(1)).alias("n"))
+    counted = running_sum_within_groups(events, TABLE_PARTITION, order, F.lit(1) - F.col("is_end"), "starts")
+    pairs = counted.where(F.col("is_end") == F.lit(1)).groupBy(*TABLE_PARTITION).agg(
+        F.sum("starts").cast("long").alias("start_sum"), F.count(F.lit(1)).alias("n"))
     overlap = (F.col("start_sum") - F.col("n") * (F.col("n") + 1) / 2).cast("long")
     return (counts.join(pairs, TABLE_PARTITION, "left")
             .select(*TABLE_PARTITION, F.col("files").cast("long").alias("files"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.dates import add_seconds, seconds_between, utc_hour_of_day
 from quayside.functions.text import error_signature
-from quayside.operators.ranking import GROUP_SIZE, RANK, rank_within_groups
+from quayside.operators.ranking import GROUP_SIZE, RANK, rank_within_groups, running_sum_within_groups
 
 ATTEMPT_KEY = ["run_id", "stage_no", "attempt"]
 
@@ -207,30 +207,29 @@ def time_to_recovery(attempts: DataFrame) -> DataFrame:
     """For each failed run, the next succeeded run of its pipeline and the time to it.
 
     Failed runs (at their end) and succeeded runs (at their start) form one time line per
-    pipeline, ordered by (instant, successes first, run id). The successes before a failed
-    run number its rank on the whole line minus its rank among failures, so the recovery
-    is the success numbered one more: an equi-join on (pipeline, success number). Ranks
-    come from :func:`rank_within_groups`, which stays balanced when one pipeline holds
-    most runs; no pairs of runs are formed. A success starting at the very instant of the
+    pipeline, ordered by (instant, successes first, run id). A running count of
+    successes along the line numbers each success and tells each failed run how many
+    successes precede it, so its recovery is the success numbered one more: an
+    equi-join on (pipeline, success number). The running count comes from
+    :func:`running_sum_within_groups`, which stays balanced when one pipeline holds most
+    runs; no pairs of runs are formed. A success starting at the very instant of the
     failure sorts before it and does not count.
     """
-    outcomes = run_outcomes(attempts).where(F.col("status").isin("failed", "succeeded")).checkpoint()
+    outcomes = run_outcomes(attempts).where(F.col("status").isin("failed", "succeeded"))
     failed = F.col("status") == F.lit("failed")
     events = outcomes.select(
         "run_id", "pipeline", "ended_at",
         F.when(failed, F.col("ended_at")).otherwise(F.col("started_at")).alias("t"),
         F.when(failed, F.lit(1)).otherwise(F.lit(0)).alias("kind"))
     order = [F.col("t").asc_nulls_first(), F.col("kind").asc(), F.col("run_id").asc()]
-    on_line = rank_within_groups(events, ["pipeline"], order).where(F.col("kind") == F.lit(1))
-    among_failures = rank_within_groups(events.where(F.col("kind") == F.lit(1)), ["pipeline"], order)
-    successes = rank_within_groups(events.where(F.col("kind") == F.lit(0)), ["pipeline"], order).select(
-        F.col("pipeline").alias("s_pipeline"), F.col(RANK).alias("s_number"),
+    counted = running_sum_within_groups(events, ["pipeline"], order, F.lit(1) - F.col("kind"), "successes")
+    failures = counted.where(F.col("kind") == F.lit(1)).select(
+        "run_id", "pipeline", F.col("ended_at").alias("failed_at"), (F.col("successes") + F.lit(1)).alias("want"))
+    successes = counted.where(F.col("kind") == F.lit(0)).select(
+        F.col("pipeline").alias("s_pipeline"), F.col("successes").alias("s_number"),
         F.col("run_id").alias("recovered_by"), F.col("ended_at").alias("s_end"))
-    failures = on_line.select("run_id", "pipeline", F.col("ended_at").alias("failed_at"), F.col(RANK).alias("r_all")) \
-        .join(among_failures.select("run_id", F.col(RANK).alias("r_fail")), "run_id")
-    nxt = failures.withColumn("want", F.col("r_all") - F.col("r_fail") + F.lit(1))
-    joined = nxt.join(successes, (nxt["pipeline"] == successes["s_pipeline"])
-                      & (nxt["want"] == successes["s_number"]) & nxt["failed_at"].isNotNull(), "left")
+    joined = failures.join(successes, (failures["pipeline"] == successes["s_pipeline"])
+                           & (failures["want"] == successes["s_number"]) & failures["failed_at"].isNotNull(), "left")
     return joined.select("run_id", "pipeline", "failed_at", "recovered_by",
                          seconds_between(F.col("failed_at"), F.col("s_end")).alias("recovery_s"))
 
