@@ -7,6 +7,7 @@ whose names start with '_' or '.' (commit markers, checksums) are never data.
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 from typing import Iterable
 
@@ -19,7 +20,7 @@ from quayside.operators.ranking import RANK, rank_within_groups, running_sum_wit
 from quayside.operators.transform import as_instant, quoted
 from quayside.session import work_path
 from quayside.sources.files import list_files
-from quayside.sources.paths import is_data_file_name, last_segment
+from quayside.sources.paths import is_data_file_name, last_segment, normalize_path
 
 DEFAULT_RETAIN_HOURS = 168
 SMALL_FILE_BYTES = 128 * 1024 * 1024
@@ -291,8 +292,6 @@ def optimize_zorder(spark: SparkSession, path: str, by: Iterable[str] = sinks.PA
 
 def _relative_to(root: str, file_uri):
     """``file_uri`` (as Spark reports it, percent-encoded) relative to ``root``."""
-    import re
-    from quayside.sources.paths import normalize_path
     base = normalize_path(root).rstrip("/")
     base = base.split("://", 1)[1].split("/", 1)[1] if "://" in base else base.lstrip("/")
     decoded = F.url_decode(F.regexp_replace(file_uri, r"\+", "%2B"))

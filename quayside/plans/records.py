@@ -40,6 +40,21 @@ def derive_date_parts(spark: SparkSession, root: str) -> DataFrame:
     return transform.derive_date_parts(records(spark, root))
 
 
+def derive_year(spark: SparkSession, root: str) -> DataFrame:
+    """Every record with its UTC calendar year."""
+    return transform.derive_year(records(spark, root))
+
+
+def derive_month(spark: SparkSession, root: str) -> DataFrame:
+    """Every record with its UTC calendar month (1-12)."""
+    return transform.derive_month(records(spark, root))
+
+
+def derive_day(spark: SparkSession, root: str) -> DataFrame:
+    """Every record with its UTC day of month (1-31)."""
+    return transform.derive_day(records(spark, root))
+
+
 def dedup_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per set of records equal in every column."""
     return transform.dedup_rows(records(spark, root))
@@ -122,6 +137,12 @@ SELECT *, {UTC_PARTS_SQL}
 FROM source_rows
 """
 
+DERIVE_YEAR_SQL = "SELECT *, CAST(year(date AT TIME ZONE 'UTC') AS INTEGER) AS year FROM source_rows"
+
+DERIVE_MONTH_SQL = "SELECT *, CAST(month(date AT TIME ZONE 'UTC') AS INTEGER) AS month FROM source_rows"
+
+DERIVE_DAY_SQL = "SELECT *, CAST(day(date AT TIME ZONE 'UTC') AS INTEGER) AS day FROM source_rows"
+
 DEDUP_ROWS_SQL = "SELECT DISTINCT * FROM source_rows"
 
 SORT_BY_DATE_SQL = "SELECT * FROM source_rows ORDER BY date NULLS FIRST"

@@ -17,6 +17,9 @@ CASES = {
     "transform_records": (records.transform_records, records.TRANSFORM_RECORDS_SQL),
     "stamp_processed": (records.stamp_processed, records.STAMP_PROCESSED_SQL),
     "derive_date_parts": (records.derive_date_parts, records.DERIVE_DATE_PARTS_SQL),
+    "derive_year": (records.derive_year, records.DERIVE_YEAR_SQL),
+    "derive_month": (records.derive_month, records.DERIVE_MONTH_SQL),
+    "derive_day": (records.derive_day, records.DERIVE_DAY_SQL),
     "dedup_rows": (records.dedup_rows, records.DEDUP_ROWS_SQL),
     "sort_by_date": (records.sort_by_date, records.SORT_BY_DATE_SQL),
     "transform_and_publish": (records.transform_and_publish, records.TRANSFORM_RECORDS_SQL),
