@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import alerts as ops
-from quayside.operators import logs
+from quayside.operators import logs, sinks
 from quayside.session import work_path
 from quayside.tables import read_table
 
@@ -28,9 +28,15 @@ def route_alerts(spark: SparkSession, root: str) -> DataFrame:
     return routed.select("log_id", "policy_id", "channel", "is_error")
 
 
-def alert_outbox(spark: SparkSession, root: str) -> DataFrame:
-    """The rendered outbox: one message per alert and accepting channel."""
-    return ops.alert_outbox(*_inputs(spark, root))
+def alert_outbox(spark: SparkSession, root: str, outbox: str | None = None) -> DataFrame:
+    """Write the rendered outbox (one message per alert and accepting channel); read it back.
+
+    Nothing is sent: a sender reads the outbox table.
+    """
+    outbox = outbox or work_path(spark, "alert-outbox")
+    messages = ops.alert_outbox(*_inputs(spark, root))
+    sinks.write_overwrite(messages, outbox)
+    return spark.read.schema(messages.schema).parquet(outbox)
 
 
 def alert_volume_by_channel_day(spark: SparkSession, root: str) -> DataFrame:

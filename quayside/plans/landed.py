@@ -17,14 +17,23 @@ def lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landed_lines")
 
 
+def load(spark: SparkSession, root: str, records_path: str | None = None,
+         quarantine_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parse the landed lines into a records table with a quarantine table beside it."""
+    base = work_path(spark, "landed-load")
+    return landed.load_landed_json(lines(spark, root), records_path or f"{base}/records",
+                                   quarantine_path or f"{base}/quarantine")
+
+
 def parse_landed_json(spark: SparkSession, root: str) -> DataFrame:
-    """Typed record rows of every well-formed landed line."""
-    return landed.parse_landed_json(lines(spark, root))
+    """Typed record rows of every well-formed landed line, as written; bad lines are
+    written to the quarantine table beside them."""
+    return load(spark, root)[0]
 
 
 def quarantine_landed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Landed lines that are not records, with the reason."""
-    return landed.quarantine_landed_lines(lines(spark, root))
+    """The quarantine table: landed lines that are not records, with the reason."""
+    return load(spark, root)[1]
 
 
 def landed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
