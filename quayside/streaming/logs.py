@@ -54,10 +54,11 @@ def start_alert_outbox(log_events: DataFrame, rules: DataFrame, policies: DataFr
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Turn each alerting line into its channel messages as it arrives (append-only outbox).
 
-    Rules and policies are static tables joined to the stream; each micro-batch is
-    committed once by the file sink, so no message is written twice after a restart.
+    Rules and policies are static tables joined to the stream (broadcast after a size
+    check); each micro-batch is committed once by the file sink, so no message is
+    written twice after a restart.
     """
-    messages = alerts.alert_outbox(log_events, F.broadcast(rules), policies)
+    messages = alerts.alert_outbox(log_events, rules, policies)
     writer = (messages.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
