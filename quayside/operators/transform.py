@@ -111,8 +111,14 @@ def date_order(df: DataFrame, date_col: str = "date") -> list[Column]:
 
 
 def sort_by_date(df: DataFrame, date_col: str = "date") -> DataFrame:
-    """Globally order rows by date ascending, nulls first; ties in any order."""
-    return df.orderBy(*date_order(df, date_col))
+    """Globally order rows by date ascending, nulls first; ties in any order.
+
+    The tie-breaking hash is computed once per row as a column, so neither the range
+    partitioner nor the sort comparator hashes whole rows again.
+    """
+    tie = "_date_order_tie"
+    keyed = df.withColumn(tie, row_fingerprint(df))
+    return keyed.orderBy(quoted(date_col).asc_nulls_first(), F.col(tie).asc()).drop(tie)
 
 
 def transform_records(df: DataFrame, date_col: str = "date",
