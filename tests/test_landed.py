@@ -73,3 +73,20 @@ def test_schema_drift_counts_fields_of_record_lines(spark):
     assert drift[("f1", "extra")] == (1, False)
     assert drift[("f1", "note")] == (3, True)
     assert ("f1", "date") in drift and ("f2", "date") in drift
+
+
+def test_strict_dates_stop_the_load_before_writing(spark, scratch):
+    import os
+
+    import pytest
+
+    from quayside.plans import landed as landed_jobs
+    from tests.conftest import data_root
+    root = os.path.join(data_root(), "sf0.001")
+    target = os.path.join(scratch, "t")
+    with pytest.raises(ValueError):
+        landed_jobs.publish_landed_json(spark, root, target=target, quarantine=os.path.join(scratch, "q"),
+                                        strict_dates=True)
+    assert not os.path.exists(target)
+    lenient = landed_jobs.publish_landed_json(spark, root, target=target, quarantine=os.path.join(scratch, "q"))
+    assert lenient.where("date is null and date_text is not null").count() > 0
