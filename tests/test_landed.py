@@ -7,8 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
+
+import pytest
 
 from quayside.sources import landed
+from tests.conftest import data_root
 
 BOM = "\ufeff"
 LINES = [
@@ -76,12 +80,7 @@ def test_schema_drift_counts_fields_of_record_lines(spark):
 
 
 def test_strict_dates_stop_the_load_before_writing(spark, scratch):
-    import os
-
-    import pytest
-
     from quayside.plans import landed as landed_jobs
-    from tests.conftest import data_root
     root = os.path.join(data_root(), "sf0.001")
     target = os.path.join(scratch, "t")
     with pytest.raises(ValueError):
@@ -90,3 +89,80 @@ def test_strict_dates_stop_the_load_before_writing(spark, scratch):
     assert not os.path.exists(target)
     lenient = landed_jobs.publish_landed_json(spark, root, target=target, quarantine=os.path.join(scratch, "q"))
     assert lenient.where("date is null and date_text is not null").count() > 0
+
+
+def _python_classifier():
+    """The landed-line rules restated in plain Python, as an independent check."""
+    import datetime as dt
+    import decimal
+    import json
+    import re
+
+    pattern = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[T ]([01]\d|2[0-3]):([0-5]\d):([0-5]\d)"
+                         r"(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?)?\Z", re.A)
+
+    def parse_date(text):
+        m = pattern.match(text) if isinstance(text, str) else None
+        if not m:
+            return None
+        y, mo, d, h, mi, s, f, z = m.groups()
+        try:
+            value = dt.datetime(int(y), int(mo), int(d), int(h or 0), int(mi or 0), int(s or 0),
+                                int((f or "").ljust(6, "0") or 0))
+        except ValueError:
+            return None
+        if z and z != "Z":
+            sign = 1 if z[0] == "+" else -1
+            value -= sign * dt.timedelta(hours=int(z[1:3]), minutes=int(z[4:6]))
+        return value
+
+    def is_int(v):
+        return isinstance(v, int) and not isinstance(v, bool)
+
+    def classify(line):
+        text = (line[1:] if line.startswith("﻿") else line).strip(" \t\r\n")
+        if not text:
+            return None, None
+        try:
+            obj = json.loads(text, parse_float=decimal.Decimal)
+        except ValueError:
+            return "not_json", None
+        if not isinstance(obj, dict):
+            return "not_json", None
+        if not is_int(obj.get("id")) or not -2 ** 63 <= obj["id"] < 2 ** 63:
+            return "bad_id", None
+
+        def typed(key, check):
+            value = obj.get(key)
+            return value if check(value) else None
+
+        amount = typed("amount", lambda v: is_int(v) or isinstance(v, decimal.Decimal))
+        if amount is not None:
+            amount = decimal.Decimal(amount).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
+        date_text = typed("date", lambda v: isinstance(v, str))
+        return None, (obj["id"], date_text, parse_date(date_text), typed("account", is_int),
+                      typed("kind", lambda v: isinstance(v, str)), amount,
+                      typed("currency", lambda v: isinstance(v, str)),
+                      typed("tags", lambda v: isinstance(v, list) and all(x is None or isinstance(x, str) for x in v)),
+                      typed("note", lambda v: isinstance(v, str)))
+    return classify
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_parse_matches_plain_python_on_test_tables(spark, scale):
+    root = os.path.join(data_root(), scale)
+    classify = _python_classifier()
+    lines = spark.read.parquet(f"{root}/landed_lines.parquet")
+    want_records, want_bad = {}, {}
+    for r in lines.collect():
+        reason, record = classify(r.line)
+        if reason:
+            want_bad[(r.file_path, r.line_no)] = reason
+        elif record:
+            want_records[(r.file_path, r.line_no)] = record
+    got_records = {(r.file_path, r.line_no): (r.id, r.date_text, r.date, r.account, r.kind, r.amount,
+                                              r.currency, r.tags, r.note)
+                   for r in landed.parse_landed_json(lines).collect()}
+    got_bad = {(r.file_path, r.line_no): r.reason for r in landed.quarantine_landed_lines(lines).collect()}
+    assert got_bad == want_bad
+    assert got_records == want_records
