@@ -120,7 +120,7 @@ def _python_classifier():
         return isinstance(v, int) and not isinstance(v, bool)
 
     def classify(line):
-        text = (line[1:] if line.startswith("﻿") else line).strip(" \t\r\n")
+        text = (line[1:] if line.startswith("\ufeff") else line).strip(" \t\r\n")
         if not text:
             return None, None
         try:
