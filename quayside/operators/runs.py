@@ -326,3 +326,34 @@ def rerun_chains(attempts: DataFrame, checkpoint_every: int = 1) -> DataFrame:
         F.when(final, F.col("ptr")).alias("root_run_id"),
         F.when(final, F.col("dist")).cast("int").alias("depth"),
         F.when(final, F.col("end_missing")).otherwise(F.lit(False)).alias("missing_parent"))
+
+
+def retry_effectiveness(attempts: DataFrame, policy: RetryPolicy = LAUNCHER_POLICY) -> DataFrame:
+    """Does retrying pay off? Per pipeline and stage, over stage executions whose first
+    attempt failed: how many later succeeded, on which attempt, how many ran out of
+    attempts, and the back-off wait the retries added under ``policy``.
+
+    One shuffle on ``run_id`` serves the attempt dedup and the per-execution aggregate;
+    the final aggregate is keyed by (pipeline, stage) and pre-combines in every task.
+    """
+    ok, attempt = F.col("ok"), F.col("attempt")
+    wait = F.least(F.lit(policy.max_delay),
+                   F.lit(policy.initial_delay) * F.pow(F.lit(policy.exponential_base), (attempt - 1).cast("double")))
+    per_stage = (distinct_attempts(attempts.repartition("run_id"))
+                 .groupBy("run_id", "stage_no")
+                 .agg(F.min_by("pipeline", attempt).alias("pipeline"), F.min("stage").alias("stage"),
+                      F.max(F.when(attempt == 1, ~ok)).alias("first_failed"),
+                      F.min(F.when(ok, attempt)).alias("ok_attempt"),
+                      F.coalesce(F.bool_or((ok == F.lit(False)) & (attempt >= F.lit(policy.max_attempts))),
+                                 F.lit(False)).alias("ran_out"),
+                      F.sum(F.when((ok == F.lit(False)) & (attempt < F.lit(policy.max_attempts)), wait))
+                      .alias("wait_s")))
+    retried = per_stage.where(F.col("first_failed"))
+    return retried.groupBy("pipeline", "stage").agg(
+        F.count(F.lit(1)).alias("first_failures"),
+        F.count_if(F.col("ok_attempt") == 2).alias("ok_on_2"),
+        F.count_if(F.col("ok_attempt") == 3).alias("ok_on_3"),
+        F.count_if(F.col("ok_attempt") > 3).alias("ok_later"),
+        F.count_if(F.col("ok_attempt").isNull() & F.col("ran_out")).alias("exhausted"),
+        F.count_if(F.col("ok_attempt").isNull() & ~F.col("ran_out")).alias("open"),
+        F.coalesce(F.sum("wait_s"), F.lit(0.0)).alias("backoff_wait_s"))

@@ -80,6 +80,11 @@ def rerun_chains(spark: SparkSession, root: str) -> DataFrame:
     return ops.rerun_chains(attempts(spark, root))
 
 
+def retry_effectiveness(spark: SparkSession, root: str, policy_name: str = "launcher") -> DataFrame:
+    """Per pipeline and stage: first-attempt failures rescued by a retry, exhausted, or open."""
+    return ops.retry_effectiveness(attempts(spark, root), policy(spark, root, policy_name))
+
+
 def approx_run_duration_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate p50/p95 run duration per pipeline."""
     return approx.approx_run_duration_percentiles(attempts(spark, root))
@@ -227,6 +232,27 @@ FROM j GROUP BY run_id
 HAVING count(*) FILTER (WHERE in_a AND NOT in_l) > 0 OR count(*) FILTER (WHERE in_l AND NOT in_a) > 0
 """
 
+RETRY_EFFECTIVENESS_SQL = f"""
+WITH a AS ({_DISTINCT_ATTEMPTS_SQL}),
+p AS (SELECT * FROM retry_policies WHERE name = 'launcher'),
+s AS (SELECT a.run_id, a.stage_no, first(a.pipeline ORDER BY a.attempt) AS pipeline, min(a.stage) AS stage,
+             bool_or(a.attempt = 1 AND NOT a.ok) AS first_failed,
+             min(a.attempt) FILTER (WHERE a.ok) AS ok_attempt,
+             coalesce(bool_or(a.ok = false AND a.attempt >= p.max_attempts), false) AS ran_out,
+             sum(least(p.max_delay, p.initial_delay * pow(p.exponential_base, a.attempt - 1)))
+               FILTER (WHERE a.ok = false AND a.attempt < p.max_attempts) AS wait_s
+      FROM a, p GROUP BY a.run_id, a.stage_no)
+SELECT pipeline, stage, count(*) AS first_failures,
+       count(*) FILTER (WHERE ok_attempt = 2) AS ok_on_2,
+       count(*) FILTER (WHERE ok_attempt = 3) AS ok_on_3,
+       count(*) FILTER (WHERE ok_attempt > 3) AS ok_later,
+       count(*) FILTER (WHERE ok_attempt IS NULL AND ran_out) AS exhausted,
+       count(*) FILTER (WHERE ok_attempt IS NULL AND NOT ran_out) AS open,
+       coalesce(sum(wait_s), 0.0) AS backoff_wait_s
+FROM s WHERE first_failed
+GROUP BY pipeline, stage
+"""
+
 RERUN_CHAINS_SQL = """
 WITH RECURSIVE runs AS (SELECT run_id, min(rerun_of) AS parent FROM run_attempts GROUP BY run_id),
 walk AS (
