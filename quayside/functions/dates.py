@@ -21,24 +21,26 @@ def _floor_div(micros: Column, unit: int) -> Column:
     return ((micros - F.pmod(micros, F.lit(unit))) / F.lit(unit)).cast("long")
 
 
-def utc_date(col: Column, dtype: T.DataType | None = None) -> Column:
+def utc_date(col: Column, dtype: T.DataType | None = None, strict: bool = False) -> Column:
     """The UTC calendar date of ``col`` as ``date``; null stays null.
 
     ``timestamp`` is taken as an instant, ``timestamp_ntz`` as a UTC wall-clock time,
-    ``date`` as it is, and strings are cast leniently (bad text gives null).
+    ``date`` as it is. Strings are cast leniently (bad text gives null), or with
+    ``strict`` so that bad text fails the query.
     """
     if isinstance(dtype, T.DateType):
         return col
     if isinstance(dtype, T.TimestampNTZType):
         return F.to_date(col)
     if isinstance(dtype, T.StringType):
-        col = col.try_cast("timestamp")
+        col = F.to_timestamp(col) if strict else col.try_cast("timestamp")
     return F.date_from_unix_date(_floor_div(F.unix_micros(col), MICROS_PER_DAY).cast("int"))
 
 
-def utc_date_parts(col: Column, dtype: T.DataType | None = None) -> tuple[Column, Column, Column]:
+def utc_date_parts(col: Column, dtype: T.DataType | None = None,
+                   strict: bool = False) -> tuple[Column, Column, Column]:
     """UTC (year, month, day of month) of ``col`` as ints; all null when ``col`` is null."""
-    day = utc_date(col, dtype)
+    day = utc_date(col, dtype, strict)
     return (F.year(day).cast("int"), F.month(day).cast("int"), F.dayofmonth(day).cast("int"))
 
 

@@ -58,14 +58,15 @@ def stamp_processed(df: DataFrame, at: datetime | str | None = None,
     return set_columns(df, {col: stamp})
 
 
-def derive_date_parts(df: DataFrame, date_col: str = "date") -> DataFrame:
+def derive_date_parts(df: DataFrame, date_col: str = "date", strict: bool = False) -> DataFrame:
     """Add int ``year``, ``month`` (1-12) and ``day`` (1-31), the UTC calendar parts of date.
 
     A null date gives three nulls and the row stays. Existing columns of these names,
-    in any case, are replaced.
+    in any case, are replaced. A text date that cannot be read gives nulls too, unless
+    ``strict``, which makes it fail the query instead.
     """
     dtype = df.schema[date_col].dataType
-    year, month, day = utc_date_parts(quoted(date_col), dtype)
+    year, month, day = utc_date_parts(quoted(date_col), dtype, strict)
     return set_columns(df, {"year": year, "month": month, "day": day})
 
 

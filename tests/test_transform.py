@@ -106,3 +106,12 @@ def test_dedup_with_map_columns(spark):
     out = transform.dedup_rows(df).collect()
     assert len(out) == 3
     assert out[0].__fields__ == ["id", "context"]
+
+
+def test_strict_text_dates_fail_the_query(spark):
+    import pytest
+    text = spark.createDataFrame([("2024-02-29 10:00:00",), ("junk",)], "date string")
+    with pytest.raises(Exception):
+        transform.derive_date_parts(text, strict=True).collect()
+    ok = spark.createDataFrame([("2024-02-29 10:00:00",)], "date string")
+    assert [(r.year, r.month, r.day) for r in transform.derive_date_parts(ok, strict=True).collect()] == [(2024, 2, 29)]
