@@ -114,3 +114,21 @@ def test_copy_merge_writes_one_file_with_duplicates(spark, scratch):
     files = [f for f in os.listdir(dst) if f.endswith(".parquet")]
     assert len(files) == 1
     assert sorted(spark.read.parquet(dst).collect()) == sorted(df.collect())
+
+
+def test_written_files_carry_date_statistics(spark, scratch):
+    import pyarrow.parquet as pq
+    rows = records(spark)
+    target = os.path.join(scratch, "t")
+    sinks.write_partitioned(rows.where(F.col("date").isNotNull()), target, num_ranges=4)
+    checked = 0
+    for folder, _, names in os.walk(target):
+        for name in names:
+            if name.endswith(".parquet"):
+                meta = pq.ParquetFile(os.path.join(folder, name)).metadata
+                index = meta.schema.names.index("date")
+                stats = meta.row_group(0).column(index).statistics
+                assert stats is not None and stats.has_min_max
+                assert meta.schema.column(index).physical_type == "INT64"
+                checked += 1
+    assert checked > 0
