@@ -357,3 +357,23 @@ def retry_effectiveness(attempts: DataFrame, policy: RetryPolicy = LAUNCHER_POLI
         F.count_if(F.col("ok_attempt").isNull() & F.col("ran_out")).alias("exhausted"),
         F.count_if(F.col("ok_attempt").isNull() & ~F.col("ran_out")).alias("open"),
         F.coalesce(F.sum("wait_s"), F.lit(0.0)).alias("backoff_wait_s"))
+
+
+def stage_duration_stats(attempts: DataFrame) -> DataFrame:
+    """Per pipeline and stage: finished attempts and nearest-rank p50 / p95 / max duration.
+
+    Sizes timeouts: the copy activity's seven-day limit, or a launcher's call timeout,
+    can be set against what attempts actually take. Ranks come from the balanced
+    :func:`rank_within_groups`, so a pipeline holding most attempts is spread over tasks.
+    """
+    finished = (distinct_attempts(attempts).where(F.col("ended_at").isNotNull())
+                .select("pipeline", "stage", "run_id", "attempt",
+                        seconds_between(F.col("started_at"), F.col("ended_at")).alias("duration_s")))
+    ranked = rank_within_groups(finished, ["pipeline", "stage"],
+                                [F.col("duration_s").asc(), F.col("run_id").asc(), F.col("attempt").asc()])
+    rank, size = F.col(RANK), F.col(GROUP_SIZE)
+    return ranked.groupBy("pipeline", "stage").agg(
+        F.max(size).alias("attempts"),
+        F.max(F.when(rank == F.ceil(size * F.lit(0.5)), F.col("duration_s"))).alias("p50_s"),
+        F.max(F.when(rank == F.ceil(size * F.lit(0.95)), F.col("duration_s"))).alias("p95_s"),
+        F.max("duration_s").alias("max_s"))

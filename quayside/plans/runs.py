@@ -80,6 +80,11 @@ def rerun_chains(spark: SparkSession, root: str) -> DataFrame:
     return ops.rerun_chains(attempts(spark, root))
 
 
+def stage_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per pipeline and stage: exact p50/p95/max duration of finished attempts."""
+    return ops.stage_duration_stats(attempts(spark, root))
+
+
 def retry_effectiveness(spark: SparkSession, root: str, policy_name: str = "launcher") -> DataFrame:
     """Per pipeline and stage: first-attempt failures rescued by a retry, exhausted, or open."""
     return ops.retry_effectiveness(attempts(spark, root), policy(spark, root, policy_name))
@@ -253,6 +258,20 @@ FROM s WHERE first_failed
 GROUP BY pipeline, stage
 """
 
+STAGE_DURATION_STATS_SQL = f"""
+WITH a AS ({_DISTINCT_ATTEMPTS_SQL}),
+d AS (SELECT pipeline, stage, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS duration_s,
+             row_number() OVER (PARTITION BY pipeline, stage
+                                ORDER BY epoch_us(ended_at) - epoch_us(started_at), run_id, attempt) AS rk,
+             count(*) OVER (PARTITION BY pipeline, stage) AS n
+      FROM a WHERE ended_at IS NOT NULL)
+SELECT pipeline, stage, max(n) AS attempts,
+       max(duration_s) FILTER (WHERE rk = ceil(0.5 * n)) AS p50_s,
+       max(duration_s) FILTER (WHERE rk = ceil(0.95 * n)) AS p95_s,
+       max(duration_s) AS max_s
+FROM d GROUP BY pipeline, stage
+"""
+
 RERUN_CHAINS_SQL = """
 WITH RECURSIVE runs AS (SELECT run_id, min(rerun_of) AS parent FROM run_attempts GROUP BY run_id),
 walk AS (

@@ -49,6 +49,7 @@ CASES = {
     "failure_log_reconcile": (runs.failure_log_reconcile, runs.FAILURE_LOG_RECONCILE_SQL),
     "rerun_chains": (runs.rerun_chains, runs.RERUN_CHAINS_SQL),
     "retry_effectiveness": (runs.retry_effectiveness, runs.RETRY_EFFECTIVENESS_SQL),
+    "stage_duration_stats": (runs.stage_duration_stats, runs.STAGE_DURATION_STATS_SQL),
     "derive_alerts": (alerts.derive_alerts, alerts.DERIVE_ALERTS_SQL),
     "route_alerts": (alerts.route_alerts, alerts.ROUTE_ALERTS_SQL),
     "alert_outbox": (alerts.alert_outbox, alerts.ALERT_OUTBOX_SQL),
