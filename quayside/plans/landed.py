@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.operators import sinks, transform
 from quayside.plans.records import DEFAULT_AT
@@ -57,18 +58,22 @@ def publish_landed_json(spark: SparkSession, root: str, at: datetime | str = DEF
     """Parse landed lines, quarantine bad ones, then stamp, dedup and publish by day.
 
     With ``strict_dates`` the load stops before writing when a record has a date text
-    that is not a valid date; otherwise such records load with a null date.
+    that is not a valid date; otherwise such records load with a null date. The lines
+    are parsed once and kept for the check and both writes.
     """
     target = target or work_path(spark, "landed-published")
     quarantine = quarantine or work_path(spark, "landed-quarantine")
-    records, bad = landed.split_landed_json(lines(spark, root))
-    if strict_dates:
-        invalid = landed.invalid_dates_report(records).limit(1).count()
-        if invalid:
+    parsed = landed.parse_lines(lines(spark, root)).persist()
+    try:
+        records = parsed.where(F.col("reason").isNull()).select(*[f.name for f in landed.RECORD_SCHEMA.fields])
+        bad = parsed.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
+        if strict_dates and landed.invalid_dates_report(records).limit(1).count():
             raise ValueError("strict date validation failed: landed records with invalid dates")
-    sinks.write_overwrite(bad, quarantine)
-    rows = transform.stamped_distinct(records.drop("file_path", "line_no"), at=at)
-    sinks.write_partitioned(rows, target)
+        sinks.write_overwrite(bad, quarantine)
+        rows = transform.stamped_distinct(records.drop("file_path", "line_no"), at=at)
+        sinks.write_partitioned(rows, target)
+    finally:
+        parsed.unpersist()
     return sinks.read_back(spark, target, rows.schema)
 
 
