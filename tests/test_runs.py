@@ -106,3 +106,22 @@ def test_runs_missing_logs_and_reconcile(spark):
     assert rec[2] == (3, 2, 1, 0)
     assert rec[3] == (3, 1, 3, 1)
     assert rec[5] == (1, 0, 1, 0)
+
+
+def test_error_families_merge_variable_parts(spark):
+    from quayside.operators import learn
+    # error texts below are made up for the test
+    errors = [
+        "Traceback (most recent call last):\n  File \"/srv/a.py\", line 3\nTimeoutError: request timed out after 14 s",
+        "TimeoutError: request timed out after 2 s\n",
+        "ConnectionError: upstream host store-10.ingest.invalid refused connection",
+        "ConnectionError: upstream host store-7.ingest.invalid refused connection",
+        "FileNotFoundError: /landing/pos/2024/01/26/part-1.json",
+        "FileNotFoundError: /landing/web/2024/02/01/part-9.json",
+        "HTTP 503 Service Unavailable",
+    ]
+    rows = [attempt(100 + i, 1, 1, False, t(1), t(2), error=e) for i, e in enumerate(errors)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    families = {r.template: (r.attempts, r.runs) for r in learn.cluster_error_messages(df).collect()}
+    assert len(families) == 4
+    assert sorted(v[0] for v in families.values()) == [1, 2, 2, 2]
