@@ -7,7 +7,7 @@ hash shuffle, so copies collapse map-side), and a range-partitioned sort on date
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,12 +38,14 @@ def set_columns(df: DataFrame, new: dict[str, Column]) -> DataFrame:
     return df.select(*out)
 
 
-def as_instant(at: datetime | str | None) -> datetime:
-    """A processing instant: ``at`` itself (naive values are UTC), or now."""
+def as_instant(at: datetime | date | str | None) -> datetime:
+    """An instant: ``at`` itself (naive values and plain dates are UTC), or now."""
     if at is None:
         return datetime.now(timezone.utc)
     if isinstance(at, str):
         at = datetime.fromisoformat(at.strip().replace("Z", "+00:00"))
+    elif not isinstance(at, datetime):
+        at = datetime(at.year, at.month, at.day)
     return at if at.tzinfo else at.replace(tzinfo=timezone.utc)
 
 

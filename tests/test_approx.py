@@ -126,3 +126,39 @@ def test_forecast_and_anomalies_shapes(spark, root):
     assert days == sorted(days) and len(set(days)) == 7
     an = learn.volume_anomalies(table).collect()
     assert {r.day for r in an} == {r.day for r in learn.daily_volume(table).collect()}
+
+
+def test_forecast_held_out_accuracy(spark):
+    """Totals over held-out fortnights, fitted only on earlier days: the forecast errs by
+    less than 40% on average and no more than repeating the previous fortnight."""
+    import datetime as dt
+    table = spark.read.parquet(os.path.join(data_root(), "sf0.01", "source_rows.parquet"))
+    daily = {r.day: r.rows for r in learn.daily_volume(table).collect()}
+    ours, naive = [], []
+    for cut in [dt.date(2024, 2, 5), dt.date(2024, 2, 12), dt.date(2024, 2, 19), dt.date(2024, 3, 4)]:
+        history = table.where(F.to_date("date") < F.lit(cut))
+        forecast = learn.forecast_daily_volume(history, horizon_days=14, start=cut).collect()
+        assert min(r.day for r in forecast) == cut and len(forecast) == 14
+        actual = sum(daily.get(cut + dt.timedelta(days=i), 0) for i in range(14))
+        before = sum(daily.get(cut - dt.timedelta(days=14 - i), 0) for i in range(14))
+        ours.append(abs(sum(r.rows_forecast for r in forecast) - actual) / actual)
+        naive.append(abs(before - actual) / actual)
+    assert sum(ours) / len(ours) < 0.4
+    assert sum(ours) <= sum(naive)
+
+
+def test_volume_anomalies_flag_an_injected_spike(spark):
+    import datetime as dt
+    base = spark.read.parquet(os.path.join(data_root(), "sf0.01", "source_rows.parquet")).where(
+        (F.col("date") >= F.lit(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)))
+        & (F.col("date") < F.lit(dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc))))
+    # a burst of copies of the busiest day in a stable stretch, made up for the test
+    daily = {r.day: r.rows for r in learn.daily_volume(base).collect()}
+    target = max((d for d in daily if dt.date(2024, 3, 1) <= d <= dt.date(2024, 3, 25)), key=lambda d: daily[d])
+    start = dt.datetime(target.year, target.month, target.day, tzinfo=dt.timezone.utc)
+    day_rows = base.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(start + dt.timedelta(days=1))))
+    spiked = base
+    for _ in range(20):
+        spiked = spiked.unionByName(day_rows)
+    flagged = {r.day for r in learn.volume_anomalies(spiked).collect() if r.anomaly}
+    assert target in flagged
