@@ -93,3 +93,20 @@ def test_rank_within_groups_matches_sorting(spark, data):
         for rank, (_, i) in enumerate(members, start=1):
             want[i] = rank
     assert got == want
+
+
+instants = st.datetimes(min_value=dt.datetime(1900, 1, 1), max_value=dt.datetime(2100, 12, 31),
+                        timezones=st.just(dt.timezone.utc))
+
+
+@SETTINGS
+@given(st.lists(instants, min_size=1, max_size=50), st.sampled_from(["UTC", "Asia/Kolkata", "America/St_Johns"]))
+def test_utc_date_parts_match_python_in_any_session_zone(spark, stamps, zone):
+    df = spark.createDataFrame([(s,) for s in stamps], "date timestamp")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = [(r.year, r.month, r.day) for r in transform.derive_date_parts(df).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [(s.year, s.month, s.day) for s in stamps]
