@@ -242,9 +242,20 @@ def fragmented_partitions(spark: SparkSession, path: str, min_files: int = 2) ->
     return [r.folder for r in counts.where(F.col("files") >= F.lit(min_files)).select("folder").collect()]
 
 
+def rows_for_file_size(spark: SparkSession, path: str, target_file_bytes: int, schema=None) -> int:
+    """Rows per file that give files of about ``target_file_bytes``, from the table's
+    current bytes per row (file sizes from a listing, rows from a count)."""
+    size = list_files(spark, path).agg(F.sum("size_bytes")).first()[0] or 0
+    rows = sinks.read_back(spark, path, schema).count()
+    if not size or not rows:
+        return 1
+    return max(1, int(target_file_bytes * rows / size))
+
+
 def optimize_table(spark: SparkSession, path: str, by: Iterable[str] = sinks.PARTITION_COLUMNS,
                    sort_by: Iterable[str] = (), max_rows_per_file: int | None = None,
-                   schema=None, only_fragmented: bool = False) -> DataFrame:
+                   schema=None, only_fragmented: bool = False,
+                   target_file_bytes: int | None = None) -> DataFrame:
     """Compact (and, with ``sort_by``, cluster) the table at ``path`` in place.
 
     The new layout is written to a staging folder in the shared checkpoint folder and
@@ -257,8 +268,14 @@ def optimize_table(spark: SparkSession, path: str, by: Iterable[str] = sinks.PAR
     time, which costs work in proportion to the fragmented part of the table; a reader
     then never sees old and new files of one partition together, but may see some
     partitions already rewritten and others not yet.
+
+    ``target_file_bytes`` turns into a row limit per file from the table's measured
+    bytes per row, so files come out near that size and a large partition is written by
+    many tasks instead of one.
     """
     by = list(by)
+    if target_file_bytes and not max_rows_per_file:
+        max_rows_per_file = rows_for_file_size(spark, path, target_file_bytes, schema)
     table = sinks.read_back(spark, path, schema)
     schema = table.schema
     if only_fragmented:
@@ -278,16 +295,18 @@ def optimize_table(spark: SparkSession, path: str, by: Iterable[str] = sinks.PAR
 
 
 def compact_files(spark: SparkSession, path: str, by: Iterable[str] = sinks.PARTITION_COLUMNS,
-                  max_rows_per_file: int | None = None, schema=None, only_fragmented: bool = False) -> DataFrame:
-    """Rewrite each partition's files as one file, or files of at most ``max_rows_per_file``."""
-    return optimize_table(spark, path, by, (), max_rows_per_file, schema, only_fragmented)
+                  max_rows_per_file: int | None = None, schema=None, only_fragmented: bool = False,
+                  target_file_bytes: int | None = None) -> DataFrame:
+    """Rewrite each partition's files as one file, or files of at most ``max_rows_per_file``
+    rows (or about ``target_file_bytes`` bytes)."""
+    return optimize_table(spark, path, by, (), max_rows_per_file, schema, only_fragmented, target_file_bytes)
 
 
 def optimize_zorder(spark: SparkSession, path: str, by: Iterable[str] = sinks.PARTITION_COLUMNS,
                     col: str = "date", target_rows: int | None = None, schema=None,
-                    only_fragmented: bool = False) -> DataFrame:
+                    only_fragmented: bool = False, target_file_bytes: int | None = None) -> DataFrame:
     """Compact and cluster by ``col``: each file sorted, file ranges disjoint in a partition."""
-    return optimize_table(spark, path, by, (col,), target_rows, schema, only_fragmented)
+    return optimize_table(spark, path, by, (col,), target_rows, schema, only_fragmented, target_file_bytes)
 
 
 def _relative_to(root: str, file_uri):

@@ -185,3 +185,13 @@ def test_optimize_only_fragmented_partitions(spark, scratch):
     assert sorted(os.listdir(untouched)) == before
     day3_files = [f for f in os.listdir(os.path.join(path, "year=2024", "month=1", "day=3")) if f.endswith(".parquet")]
     assert len(day3_files) == 1
+
+
+def test_optimize_to_a_target_file_size(spark, scratch):
+    rows, path = fragmented(spark, scratch)
+    per_file = maintenance.rows_for_file_size(spark, path, 4000, rows.schema)
+    assert per_file >= 1
+    back = maintenance.optimize_zorder(spark, path, schema=rows.schema, target_file_bytes=4000)
+    assert sorted(map(str, back.collect())) == sorted(map(str, rows.collect()))
+    _, stats = count_files(spark, path, rows.schema)
+    assert all(s.n <= per_file for s in stats)
