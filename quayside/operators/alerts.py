@@ -100,3 +100,28 @@ def alert_delivery_failures(log_events: DataFrame) -> DataFrame:
     failures = log_events.where(F.col("event").isin(*DELIVERY_FAILURE_EVENTS))
     return (failures.groupBy(utc_date(F.col("ts")).alias("day"), channel.alias("channel"), "detail")
             .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("run_id").alias("runs")))
+
+
+def alerts_per_run(log_events: DataFrame, rules: DataFrame, policies: DataFrame) -> DataFrame:
+    """Per run with alerts: alerting lines (errors, successes), outgoing messages, first
+    and last alert. A failing run alerts once per failed attempt and once more when it
+    fails, so this shows how loud each run was.
+
+    Alert lines and routed messages become rows of one union, counted by a single
+    aggregate keyed by run (pre-combined in every task); nothing is joined on ``run_id``.
+    """
+    found = derive_alerts(log_events, rules).where(F.col("run_id").isNotNull())
+    routed = route_alerts(found, policies)
+    lines = found.select("run_id", F.lit(1).alias("alerts"), F.col("is_error").cast("int").alias("errors"),
+                         (~F.col("is_error")).cast("int").alias("successes"), F.lit(0).alias("messages"),
+                         "ts")
+    messages = routed.select("run_id", F.lit(0).alias("alerts"), F.lit(0).alias("errors"),
+                             F.lit(0).alias("successes"), F.lit(1).alias("messages"),
+                             F.lit(None).cast("timestamp").alias("ts"))
+    return lines.unionByName(messages).groupBy("run_id").agg(
+        F.sum("alerts").cast("long").alias("alerts"),
+        F.sum("errors").cast("long").alias("error_alerts"),
+        F.sum("successes").cast("long").alias("success_alerts"),
+        F.sum("messages").cast("long").alias("messages"),
+        F.min("ts").alias("first_alert_at"),
+        F.max("ts").alias("last_alert_at"))

@@ -44,6 +44,11 @@ def alert_volume_by_channel_day(spark: SparkSession, root: str) -> DataFrame:
     return ops.alert_volume_by_channel_day(ops.alert_outbox(*_inputs(spark, root)))
 
 
+def alerts_per_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: alerting lines, error and success alerts, messages sent, first and last alert."""
+    return ops.alerts_per_run(*_inputs(spark, root))
+
+
 def alert_delivery_failures(spark: SparkSession, root: str) -> DataFrame:
     """Failed alert deliveries per UTC day, channel and reason."""
     return ops.alert_delivery_failures(read_table(spark, root, "log_events"))
@@ -96,6 +101,16 @@ FROM ({ALERT_OUTBOX_SQL})
 GROUP BY 1, 2, 3
 """
 
+ALERTS_PER_RUN_SQL = f"""
+WITH a AS (SELECT * FROM ({DERIVE_ALERTS_SQL}) WHERE run_id IS NOT NULL),
+m AS (SELECT run_id, count(*) AS messages FROM ({_ROUTED_SQL}) WHERE run_id IS NOT NULL GROUP BY run_id)
+SELECT a.run_id, count(*) AS alerts, count(*) FILTER (WHERE is_error) AS error_alerts,
+       count(*) FILTER (WHERE NOT is_error) AS success_alerts, coalesce(any_value(m.messages), 0) AS messages,
+       min(ts) AS first_alert_at, max(ts) AS last_alert_at
+FROM a LEFT JOIN m USING (run_id)
+GROUP BY a.run_id
+"""
+
 ALERT_DELIVERY_FAILURES_SQL = """
 SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
        CASE event WHEN 'email_alert_failed' THEN 'email' ELSE 'chat' END AS channel,

@@ -55,6 +55,7 @@ CASES = {
     "alert_outbox": (alerts.alert_outbox, alerts.ALERT_OUTBOX_SQL),
     "alert_volume_by_channel_day": (alerts.alert_volume_by_channel_day, alerts.ALERT_VOLUME_BY_CHANNEL_DAY_SQL),
     "alert_delivery_failures": (alerts.alert_delivery_failures, alerts.ALERT_DELIVERY_FAILURES_SQL),
+    "alerts_per_run": (alerts.alerts_per_run, alerts.ALERTS_PER_RUN_SQL),
     "log_level_counts": (alerts.log_level_counts, alerts.LOG_LEVEL_COUNTS_SQL),
     "write_json_log": (alerts.write_json_log, alerts.WRITE_JSON_LOG_SQL),
     "parse_landed_json": (landed.parse_landed_json, landed.PARSE_LANDED_JSON_SQL),
