@@ -40,7 +40,14 @@ def microsecond_timestamps(spark: SparkSession):
 
 
 def _guard(df: DataFrame, path: str, sources: Iterable[str] | None) -> None:
-    ensure_disjoint(path, set(sources or ()) | input_roots(df))
+    """Refuse ``path`` if it overlaps an input folder.
+
+    Callers that know their input folders pass them as ``sources``; otherwise the folders
+    come from the files the DataFrame reads, a list the Spark driver already holds but
+    which is long for a large table.
+    """
+    named = set(sources or ())
+    ensure_disjoint(path, named if named else input_roots(df))
 
 
 def write_overwrite(df: DataFrame, path: str, format: str = "parquet",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import sinks, transform
 from quayside.session import work_path
-from quayside.tables import read_table
+from quayside.tables import read_table, table_path
 
 # Processing instant used by the jobs when none is given, so reruns are repeatable.
 DEFAULT_AT = "2024-04-01T00:00:00+00:00"
@@ -84,7 +84,7 @@ def transform_and_publish(spark: SparkSession, root: str, at: datetime | str = D
                           target: str | None = None) -> DataFrame:
     """Transform the landed records and overwrite the published, day-partitioned table."""
     target = target or work_path(spark, "published")
-    return publish(records(spark, root), target, at)
+    return publish(records(spark, root), target, at, sources=[table_path(root, RECORDS)])
 
 
 def write_partitioned_days(spark: SparkSession, root: str, at: datetime | str = DEFAULT_AT,
