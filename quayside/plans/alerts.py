@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.operators import alerts as ops
 from quayside.operators import logs, sinks
 from quayside.session import work_path
-from quayside.tables import read_table
+from quayside.tables import read_table, table_path
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -35,7 +35,8 @@ def alert_outbox(spark: SparkSession, root: str, outbox: str | None = None) -> D
     """
     outbox = outbox or work_path(spark, "alert-outbox")
     messages = ops.alert_outbox(*_inputs(spark, root))
-    sinks.write_overwrite(messages, outbox)
+    sinks.write_overwrite(messages, outbox,
+                          sources=[table_path(root, n) for n in ("log_events", "alert_rules", "alert_policies")])
     return spark.read.schema(messages.schema).parquet(outbox)
 
 

@@ -11,7 +11,7 @@ from quayside.operators import sinks, transform
 from quayside.plans.records import DEFAULT_AT
 from quayside.session import work_path
 from quayside.sources import landed
-from quayside.tables import read_table
+from quayside.tables import read_table, table_path
 
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
@@ -23,7 +23,8 @@ def load(spark: SparkSession, root: str, records_path: str | None = None,
     """Parse the landed lines into a records table with a quarantine table beside it."""
     base = work_path(spark, "landed-load")
     return landed.load_landed_json(lines(spark, root), records_path or f"{base}/records",
-                                   quarantine_path or f"{base}/quarantine")
+                                   quarantine_path or f"{base}/quarantine",
+                                   sources=[table_path(root, "landed_lines")])
 
 
 def parse_landed_json(spark: SparkSession, root: str) -> DataFrame:
@@ -69,9 +70,10 @@ def publish_landed_json(spark: SparkSession, root: str, at: datetime | str = DEF
         bad = parsed.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
         if strict_dates and landed.invalid_dates_report(records).limit(1).count():
             raise ValueError("strict date validation failed: landed records with invalid dates")
-        sinks.write_overwrite(bad, quarantine)
+        inputs = [table_path(root, "landed_lines")]
+        sinks.write_overwrite(bad, quarantine, sources=inputs)
         rows = transform.stamped_distinct(records.drop("file_path", "line_no"), at=at)
-        sinks.write_partitioned(rows, target)
+        sinks.write_partitioned(rows, target, sources=inputs)
     finally:
         parsed.unpersist()
     return sinks.read_back(spark, target, rows.schema)

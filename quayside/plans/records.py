@@ -92,7 +92,7 @@ def write_partitioned_days(spark: SparkSession, root: str, at: datetime | str =
     """Write the transformed records one folder per UTC day and read them back."""
     target = target or work_path(spark, "days")
     rows = transform.stamped_distinct(records(spark, root), at=at)
-    sinks.write_partitioned(rows, target)
+    sinks.write_partitioned(rows, target, sources=[table_path(root, RECORDS)])
     return sinks.read_back(spark, target, rows.schema)
 
 
@@ -107,7 +107,8 @@ def zorder_cluster(spark: SparkSession, root: str, files_per_partition: int = 4,
     target = target or work_path(spark, "clustered")
     rows = transform.stamped_distinct(records(spark, root), at=at)
     days = rows.select("year", "month", "day").distinct().count()
-    sinks.write_partitioned(rows, target, num_ranges=max(1, days * files_per_partition))
+    sinks.write_partitioned(rows, target, num_ranges=max(1, days * files_per_partition),
+                            sources=[table_path(root, RECORDS)])
     return sinks.read_back(spark, target, rows.schema)
 
 
