@@ -125,3 +125,18 @@ def test_error_families_merge_variable_parts(spark):
     families = {r.template: (r.attempts, r.runs) for r in learn.cluster_error_messages(df).collect()}
     assert len(families) == 4
     assert sorted(v[0] for v in families.values()) == [1, 2, 2, 2]
+
+
+def test_copy_timeout_is_strict_and_open_attempts_use_as_of(spark):
+    week = dt.timedelta(days=7)
+    start = t(0)
+    rows = [attempt(1, 1, 1, True, start, start + week),
+            attempt(2, 1, 1, False, start, start + week + dt.timedelta(microseconds=1)),
+            attempt(3, 1, 1, None, start, None),
+            attempt(3, 1, 1, None, start, None),
+            attempt(4, 2, 1, True, start, start + 2 * week)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    as_of = start + week + dt.timedelta(hours=1)
+    got = {(r.run_id, r.attempt): (r.still_running, round(r.overrun_s, 6))
+           for r in runs.copy_timeout_breaches(df, as_of).collect()}
+    assert got == {(2, 1): (False, 0.000001), (3, 1): (True, 3600.0)}
