@@ -195,3 +195,19 @@ def test_optimize_to_a_target_file_size(spark, scratch):
     assert sorted(map(str, back.collect())) == sorted(map(str, rows.collect()))
     _, stats = count_files(spark, path, rows.schema)
     assert all(s.n <= per_file for s in stats)
+
+
+def test_bin_packing_matches_running_sums(spark):
+    random.seed(11)
+    rows = []
+    for p in range(3):
+        for i in range(40):
+            rows.append((f"t/p{p}/f{i:02d}", "t", f"p{p}", random.randint(0, 90), None, None, day(1), None, True))
+    out = {r.path: r.bin for r in maintenance.compaction_bin_packing(inventory(spark, rows), target_bytes=200,
+                                                                      small_bytes=100).collect()}
+    for p in range(3):
+        files = sorted((r[3], r[0]) for r in rows if r[2] == f"p{p}")
+        running = 0
+        for size, path in files:
+            assert out[path] == running // 200
+            running += size
