@@ -115,3 +115,13 @@ def test_strict_text_dates_fail_the_query(spark):
         transform.derive_date_parts(text, strict=True).collect()
     ok = spark.createDataFrame([("2024-02-29 10:00:00",)], "date string")
     assert [(r.year, r.month, r.day) for r in transform.derive_date_parts(ok, strict=True).collect()] == [(2024, 2, 29)]
+
+
+def test_late_arrival_days_floor_toward_minus_infinity(spark):
+    from quayside.operators import profiling
+    d = ts(2024, 3, 1, 12)
+    rows = [(1, d, d + dt.timedelta(seconds=-1)), (2, d, d), (3, d, d + dt.timedelta(hours=23, minutes=59)),
+            (4, d, d + dt.timedelta(days=1)), (5, d, d - dt.timedelta(days=2, seconds=1)), (6, None, d)]
+    df = spark.createDataFrame(rows, "row_id long, date timestamp, loaded_at timestamp")
+    got = {r.lag_days: r.rows for r in profiling.late_arrival_report(df).collect()}
+    assert got == {-1: 1, 0: 2, 1: 1, -3: 1}
