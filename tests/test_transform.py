@@ -125,3 +125,11 @@ def test_late_arrival_days_floor_toward_minus_infinity(spark):
     df = spark.createDataFrame(rows, "row_id long, date timestamp, loaded_at timestamp")
     got = {r.lag_days: r.rows for r in profiling.late_arrival_report(df).collect()}
     assert got == {-1: 1, 0: 2, 1: 1, -3: 1}
+
+
+def test_hot_keys_break_ties_by_smaller_id_and_count_nulls_in_share(spark):
+    from quayside.operators import profiling
+    rows = [(7,), (7,), (3,), (3,), (5,), (None,), (None,), (None,)]
+    df = spark.createDataFrame(rows, "account_id long")
+    got = [(r.rank, r.account_id, r.rows, r.share) for r in profiling.hot_key_report(df, k=2).collect()]
+    assert got == [(1, 3, 2, 0.25), (2, 7, 2, 0.25)]
