@@ -211,3 +211,19 @@ def test_bin_packing_matches_running_sums(spark):
         for size, path in files:
             assert out[path] == running // 200
             running += size
+
+
+def test_small_files_and_reclaimable_bytes_edges(spark):
+    files = inventory(spark, [
+        ("t/p/a.parquet", "t", "p", 0, None, None, day(1), None, True),
+        ("t/p/b.parquet", "t", "p", 10, None, None, day(1), None, True),
+        ("t/p/c.parquet", "t", "p", 500, None, None, day(1), None, True),
+        ("t/p/_SUCCESS", "t", "p", 0, None, None, day(1), None, True),
+        ("t/p/old.parquet", "t", "p", 7, None, None, day(1), day(2), False),
+        ("t/p/.old.parquet.crc", "t", "p", 1, None, None, day(1), day(2), False),
+        ("u/q/a.parquet", "u", "q", 5, None, None, day(1), None, True),
+    ])
+    small = {(r.table_name, r.partition): tuple(r)[2:] for r in maintenance.small_file_report(files, 100).collect()}
+    assert small == {("t", "p"): (3, 510, 2, 10, True), ("u", "q"): (1, 5, 1, 5, False)}
+    gone = {r.table_name: (r.files, r.bytes) for r in maintenance.reclaimable_bytes(files, day(31)).collect()}
+    assert gone == {"t": (1, 7), "u": (0, 0)}
