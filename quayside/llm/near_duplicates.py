@@ -11,13 +11,13 @@ same half of the word, so the longest flips stay within a half.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quayside.llm.components import connected_components, spanning_edges
 from quayside.llm.storage import stored
@@ -44,20 +44,24 @@ def majority_bits(hashes: np.ndarray) -> int:
     return int(np.packbits(ones, bitorder="little").view("<u8")[0])
 
 
-@F.arrow_udf(T.LongType())
-def _fingerprint(hashes: pa.Array) -> pa.Array:
-    values = hashes.flatten().to_numpy(zero_copy_only=False).astype(np.int64, copy=False).view(np.uint64)
-    ends = np.cumsum([0, *hashes.value_lengths().fill_null(0).to_pylist()])
-    prints = [majority_bits(values[a:b]) for a, b in zip(ends, ends[1:])]
-    return pa.array(np.array(prints, np.uint64).view(np.int64), pa.int64())
+def _majorities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hashes = batch.column("hashes")
+        values = hashes.flatten().to_numpy().view(np.uint64)
+        ends = np.cumsum(np.r_[0, hashes.value_lengths().to_numpy()])
+        prints = [majority_bits(values[a:b]) for a, b in zip(ends, ends[1:])]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.array(prints, np.uint64).view(np.int64))],
+                                         names=["id", "fingerprint"])
 
 
-def simhash(text: Column, shingle: int = 3) -> Column:
-    """64-bit SimHash (as bigint) over word shingles of the whole text, A-Z lower-cased.
+def simhash(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, fingerprint): 64-bit SimHash, as bigint, over the word shingles of each whole text.
 
-    A null text or one without words has fingerprint zero.
+    A-Z are lower-cased. A null text or one without words has fingerprint zero.
     """
-    return _fingerprint(shingle_hashes(words(lower_ascii(text)), shingle))
+    hashes = shingle_hashes(words(lower_ascii(F.col(text_col))), shingle)
+    return (docs.select(F.col(id_col).cast("long").alias("id"), hashes.alias("hashes"))
+            .mapInArrow(_majorities, "id bigint, fingerprint bigint"))
 
 
 def flips(radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,8 +146,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3,
     Copies are folded into one row per fingerprint before variants are made, so a group of
     any size costs as much as one document.
     """
-    prints = stored(docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col), shingle).alias("fingerprint")),
-                    "fingerprints")
+    prints = stored(simhash(docs, shingle, id_col, text_col), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("low"))
     groups = connected_components(linked_fingerprints(distinct, max_bits))
     rooted = stored(distinct.join(groups, distinct["fingerprint"] == groups["node"], "left")
