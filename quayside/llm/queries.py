@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import decontamination, language, lines, near_duplicates, packing, quality
+from quayside.llm import decontamination, language, lines, near_duplicates, packing, quality, repeats, scoring, secrets, token_counts
 from quayside.tables import read_table
 
 
@@ -51,3 +51,33 @@ def documents_without_boilerplate(spark: SparkSession, tables: str) -> DataFrame
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that contain a benchmark item, with how much of it and in how many tiles."""
     return decontamination.benchmark_leaks(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts and positions of secrets per document; ``base_sha256`` digests the known forms."""
+    found = secrets.secret_spans(read_table(spark, tables, "documents"))
+    of = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    told = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    known = F.filter("spans", lambda s: s["kind"] != secrets.ENTROPY)
+    return found.select("doc_id", *[of(k).alias(f"n_{k}") for k in secrets.FORMS],
+                        F.sha2(told(known), 256).alias("base_sha256"), told(F.col("spans")).alias("spans"))
+
+
+def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact token count per document, and whether it exceeds a 1024-token sequence."""
+    found = token_counts.token_counts(read_table(spark, tables, "documents"), tokenizer_path())
+    return found.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def document_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Language-model scores per document; a tenth of the documents is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return scoring.score_texts(read_table(spark, tables, "documents"), held_out)
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without 400-byte strings that occur again anywhere."""
+    found = repeats.remove_repeats(read_table(spark, tables, "documents"), length=400)
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
