@@ -26,19 +26,47 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.llm.storage import stored
+from quayside.llm.token_counts import CHUNK, KEPT_CHUNKS
 from quayside.operators.ranking import RANK, rank_within_groups
 
 PIECES = "id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-# Documents encoded in one call.
+# Documents whose pieces are sent on together.
 ENCODED = 64
 
 
+class ChunkEncoder(dict):
+    """Token ids of texts, as little-endian unsigned 32-bit integers.
+
+    A byte-level encoder treats the chunks of a text (words, numbers, signs, white space)
+    one by one, so the ids of each chunk are looked up once and kept.
+    """
+
+    def __init__(self, definition: str) -> None:
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def __missing__(self, chunk: str) -> bytes:
+        if len(self) >= KEPT_CHUNKS:
+            self.clear()
+        ids = self[chunk] = self.whole(chunk)
+        return ids
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def ids(self, text: str) -> np.ndarray:
+        if any(s in text for s in self.special):
+            return np.frombuffer(self.whole(text), "<u4")
+        return np.frombuffer(b"".join(map(self.__getitem__, CHUNK.findall(text))), "<u4")
+
+
 @lru_cache(maxsize=2)
-def load_tokenizer(definition: str):
-    """A tokenizer from the text of its JSON file, kept per Python worker; one thread each."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-    return Tokenizer.from_str(definition)
+def load_encoder(definition: str) -> ChunkEncoder:
+    """The encoder for the text of a tokenizer's JSON file, kept per Python worker."""
+    return ChunkEncoder(definition)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
@@ -51,14 +79,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
     definition = Path(tokenizer).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_tokenizer(definition)
+        encoder = load_encoder(definition)
         for batch in batches:
             for at in range(0, batch.num_rows, ENCODED):
                 part, rows = batch.slice(at, ENCODED), []
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                for doc, encoded in zip(part.column("id").to_pylist(),
-                                        encoder.encode_batch_fast(texts, add_special_tokens=False)):
-                    ids = np.array([*encoded.ids, end_id], "<u4")
+                for doc, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist()):
+                    ids = np.append(encoder.ids(text or ""), np.uint32(end_id))
                     first = len(ids) % capacity or capacity
                     edges = [0, *range(first, len(ids) + 1, capacity)]
                     rows += [(doc, i, a, b - a, zlib.crc32(ids[a:b].tobytes()))

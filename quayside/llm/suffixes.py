@@ -10,6 +10,11 @@ from __future__ import annotations
 import numpy as np
 
 
+def _short(chars: np.ndarray, kinds: int) -> np.ndarray:
+    """As 16-bit numbers where they fit: numpy sorts those in linear time."""
+    return chars.astype(np.uint16) if kinds <= 1 << 16 else chars
+
+
 def _induce(s: np.ndarray, sa: np.ndarray, edges: np.ndarray, wanted: np.ndarray, step: int) -> None:
     """Fills ``sa`` in scan direction ``step`` (1 or -1): the predecessor of each suffix found,
     if ``wanted``, goes to the next place (``edges``, by character) of its bucket."""
@@ -22,7 +27,7 @@ def _induce(s: np.ndarray, sa: np.ndarray, edges: np.ndarray, wanted: np.ndarray
         use = wanted[before]
         where, before = where[use], before[use]
         chars = s[before]
-        order = np.argsort(chars, kind="stable")
+        order = np.argsort(_short(chars, len(edges)), kind="stable")
         ranked = chars[order]
         first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]]) if len(ranked) else np.zeros(0, int)
         nth = np.empty(len(chars), np.int64)
@@ -32,13 +37,31 @@ def _induce(s: np.ndarray, sa: np.ndarray, edges: np.ndarray, wanted: np.ndarray
         done = min(abs(stop - at), int(ahead.min())) if len(ahead) else abs(stop - at)
         now = where < done
         sa[goal[now]] = before[now]
-        np.add.at(edges, chars[now], step)
+        moved, count = np.unique(chars[now], return_counts=True) if len(edges) > 4096 else (slice(None), np.bincount(chars[now], minlength=len(edges)))
+        edges[moved] += step * count
         at += step * done
         size = min(1 << 17, max(256, 2 * done))
 
 
-def suffix_array(s: np.ndarray) -> np.ndarray:
-    """Starts of the suffixes of ``s`` in order; its last value must be 0 and the only 0."""
+def _by_doubling(s: np.ndarray) -> np.ndarray:
+    """The same for a short row of symbols: ranks by 1, 2, 4, ... symbols until all differ."""
+    rank, width = s.astype(np.int64), 1
+    while True:
+        ahead = np.r_[rank[width:] + 1, np.zeros(min(width, len(s)), np.int64)]
+        keys = rank * (int(rank.max()) + 2) + ahead
+        order = np.argsort(keys, kind="stable")
+        new = np.cumsum(np.r_[0, np.diff(keys[order]) != 0])
+        if new[-1] == len(s) - 1:
+            return order
+        rank[order] = new
+        width *= 2
+
+
+def suffix_array(s: np.ndarray, short: int = 1 << 19) -> np.ndarray:
+    """Starts of the suffixes of ``s`` in order; its last value must be 0 and the only 0.
+
+    The recursion ends at ``short`` symbols, where stretches get too small to pay.
+    """
     n = len(s)
     if n == 1:
         return np.zeros(1, np.int64)
@@ -54,7 +77,7 @@ def suffix_array(s: np.ndarray) -> np.ndarray:
     def induce(seeds: np.ndarray) -> np.ndarray:
         sa = np.full(n, -1, np.int64)
         chars = s[seeds]
-        order = np.argsort(chars, kind="stable")
+        order = np.argsort(_short(chars, len(sizes)), kind="stable")
         counts = np.bincount(chars, minlength=len(sizes))
         place = np.arange(len(seeds)) - np.repeat(np.cumsum(counts) - counts, counts)
         sa[tails[chars[order]] - np.repeat(counts, counts) + 1 + place] = seeds[order]
@@ -83,7 +106,8 @@ def suffix_array(s: np.ndarray) -> np.ndarray:
     reduced = names[left_most]
     if reduced.max() + 1 == len(reduced):
         return induce(ranked)
-    return induce(left_most[suffix_array(reduced)])
+    order = suffix_array(reduced, short) if len(reduced) > short else _by_doubling(reduced)
+    return induce(left_most[order])
 
 
 def common_prefixes(s: np.ndarray, sa: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
