@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import utc_date
-from quayside.operators.small import broadcast_if_small
 
 # Message tags for failure and success alerts.
 ERROR_TAG = "[ERROR] "
@@ -25,14 +24,14 @@ def derive_alerts(log_events: DataFrame, rules: DataFrame) -> DataFrame:
 
     message = prefix || detail (a missing part is empty); a null rule flag means not an
     error. Every line counts, re-shipped ones too: a failed stage alerts once per
-    failed attempt and the run alerts again when it fails. The rule table is small and
-    broadcast after a size check, so the log is never shuffled for this join.
+    failed attempt and the run alerts again when it fails. Spark broadcasts
+    the rule table by its measured size, so the log is not shuffled for this join.
     """
     rule_cols = rules.select(
         F.col("event").alias("rule_event"), "subject",
         F.coalesce(F.col("prefix"), F.lit("")).alias("prefix"),
         F.coalesce(F.col("is_error"), F.lit(False)).alias("is_error"))
-    joined = log_events.join(broadcast_if_small(rule_cols),
+    joined = log_events.join(rule_cols,
                              log_events["event"] == rule_cols["rule_event"], "inner")
     return joined.select(
         "log_id", "run_id", "ts", "subject",
@@ -59,7 +58,7 @@ def accepted_kinds(policies: DataFrame) -> DataFrame:
 
 def route_alerts(alerts: DataFrame, policies: DataFrame) -> DataFrame:
     """Pair each alert with every enabled policy that accepts its kind."""
-    kinds = broadcast_if_small(accepted_kinds(policies))
+    kinds = accepted_kinds(policies)
     return (alerts.join(kinds, alerts["is_error"] == kinds["kind_is_error"], "inner")
             .drop("kind_is_error"))
 

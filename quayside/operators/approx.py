@@ -34,17 +34,20 @@ def approx_date_quantiles(records: DataFrame, date_col: str = "date",
     return values.select(F.inline(pairs)).select(F.col("q").cast("double"), F.col("date_q"))
 
 
-def heavy_hitters(records: DataFrame, key: str = "account_id", min_share: float = 0.01) -> DataFrame:
-    """Keys holding at least ``min_share`` of all rows, with their share.
+def heavy_hitters(records: DataFrame, key: str = "account_id", min_share: float = 0.01,
+                  tracked: int = 10_000) -> DataFrame:
+    """Keys holding at least ``min_share`` of all rows, with their estimated share.
 
-    One aggregation pass: counts combine inside every task before the shuffle, so a
-    key with a third of all rows moves as one partial count per task. The total is a
-    scalar subquery over the same scan.
+    One aggregate over one scan: a frequent-items sketch that follows ``tracked`` keys and a
+    row count. A share is off by a few parts in ``tracked`` at most. Null keys only count in
+    the total.
     """
-    total = records.select(F.count(F.lit(1))).scalar()
-    counts = records.where(quoted(key).isNotNull()).groupBy(quoted(key)).agg(F.count(F.lit(1)).alias("n"))
-    return (counts.select(quoted(key), (F.col("n") / total).alias("share_est"))
-            .where(F.col("share_est") >= F.lit(min_share)))
+    most = min(tracked, int(1 / min_share) + 1)
+    found = records.select(quoted(key).alias("key")).agg(
+        F.expr(f"approx_top_k(key, {most + 1}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (found.select(F.explode("top").alias("t"), "total")
+            .select(F.col("t.item").alias(key), (F.col("t.count") / F.col("total")).alias("share_est"))
+            .where(quoted(key).isNotNull() & (F.col("share_est") >= F.lit(min_share))))
 
 
 def approx_run_duration_percentiles(attempts: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -59,7 +62,9 @@ def approx_run_duration_percentiles(attempts: DataFrame, accuracy: int = 10_000)
 def sample_rows(records: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample: every row kept independently with probability ``fraction``.
 
-    The same seed over the same input files gives the same sample. Because each row
-    is drawn on its own, every UTC day is sampled at the same rate.
+    A row is drawn by a seeded hash of its file name and its position in that file, so the
+    sample is the same however the files are split over tasks. ``records`` must be read from
+    Parquet files. Every UTC day is sampled at the same rate.
     """
-    return records.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 40))
+    return records.where(draw < F.lit(int(fraction * (1 << 40))))

@@ -134,18 +134,23 @@ def volume_anomalies(records: DataFrame, window_days: int = 28, threshold: float
     """Flag UTC days whose volume departs from the trailing ``window_days`` days.
 
     z = (rows - mean) / sd over the preceding days (the day itself excluded); a day is
-    anomalous when |z| exceeds ``threshold`` with at least ``min_history`` prior days.
-    Only days with data are compared; the window is one row per day, so it stays
-    small whatever the number of records.
+    anomalous when |z| exceeds ``threshold`` with at least ``min_history`` prior days. Days
+    without any record count as days of zero rows while there is data in the window before
+    them. Where the preceding days were all equal, z is null and any other count is anomalous.
+    The window is one row per day, so it stays small whatever the number of records.
     """
-    filled = daily_volume(records)
+    counted = daily_volume(records)
+    span = counted.agg(F.min("day").alias("a"), F.max("day").alias("b")).where("a is not null")
+    filled = (span.select(F.explode(F.sequence("a", "b")).alias("day")).join(counted, "day", "left")
+              .select("day", F.coalesce("rows", F.lit(0)).alias("rows")))
     trailing = Window.orderBy("day").rowsBetween(-window_days, -1)
     stats = filled.select(
         "day", "rows",
         F.avg("rows").over(trailing).alias("baseline"),
         F.stddev("rows").over(trailing).alias("sd"),
-        F.count("rows").over(trailing).alias("history_days"))
-    z = (F.col("rows") - F.col("baseline")) / F.col("sd")
+        F.count("rows").over(trailing).alias("history_days")).where("rows > 0 or baseline > 0")
+    z = F.try_divide(F.col("rows") - F.col("baseline"), F.col("sd"))
+    departs = F.when(F.col("sd") == 0, F.col("rows") != F.col("baseline")).otherwise(F.abs(z) > threshold)
     return stats.select(
         "day", "rows", "baseline", "sd", z.alias("z"),
-        F.coalesce((F.col("history_days") >= min_history) & (F.abs(z) > threshold), F.lit(False)).alias("anomaly"))
+        F.coalesce((F.col("history_days") >= min_history) & departs, F.lit(False)).alias("anomaly"))

@@ -125,27 +125,33 @@ def _delete_partition(root: str):
     this package.
     """
     import posixpath
+    from urllib.parse import urlsplit
 
-    def plain(path: str) -> str:
+    def located(path: str, base: str = "") -> tuple[str, str]:
+        """File system and full path in it; object stores have the bucket as first folder."""
+        parts = urlsplit(path.replace("%", "%25")) if "://" in path else None
         if path.startswith("file:"):
-            path = "/" + path[len("file:"):].lstrip("/")
-        return path
-
-    root_path = plain(root).rstrip("/")
+            return "file", posixpath.normpath("/" + path[len("file:"):].lstrip("/"))
+        if parts is None:
+            return "", posixpath.normpath(path if path.startswith("/") else f"{base}/{path}")
+        scheme = "s3" if parts.scheme in ("s3", "s3a", "s3n") else parts.scheme
+        key = path.split("://", 1)[1]
+        return f"{scheme}", posixpath.normpath(key if scheme in ("s3", "gs") else "/" + key.partition("/")[2])
 
     def delete(rows):
         from pyarrow import fs
-        if "://" in root_path:
-            filesystem, base = fs.FileSystem.from_uri(root_path)
+        scheme, base = located(root)
+        if scheme in ("", "file"):
+            filesystem = fs.LocalFileSystem()
         else:
-            filesystem, base = fs.LocalFileSystem(), root_path
-        base = posixpath.normpath(base)
+            filesystem, _ = fs.FileSystem.from_uri(scheme + "://" + root.split("://", 1)[1])
         for row in rows:
-            path = plain(row["path"])
-            if "://" in path:
-                path = "/" + path.split("://", 1)[1].split("/", 1)[-1]
-            full = posixpath.normpath(path if path.startswith("/") else f"{base}/{path}")
-            if not full.startswith(base + "/"):
+            own, full = located(row["path"], base)
+            if own and own != (scheme or "file"):
+                raise ValueError(f"{row['path']} is not on the file system of {root}")
+            if not own and row["path"].startswith("/") and scheme in ("s3", "gs"):
+                raise ValueError(f"{row['path']} names no bucket")
+            if not full.startswith(base.rstrip("/") + "/"):
                 continue
             try:
                 filesystem.delete_file(full)
@@ -283,6 +289,11 @@ def optimize_table(spark: SparkSession, path: str, by: Iterable[str] = sinks.PAR
         if not folders:
             return table
         table = table.where(partition_key(by).isin(folders))
+    if max_rows_per_file:
+        # A partition never gets more files than it had: raise the limit to what that takes.
+        held = (table.groupBy(*[quoted(c) for c in by])
+                .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("_metadata.file_path").alias("files")))
+        max_rows_per_file = max(int(max_rows_per_file), held.agg(F.max(F.ceil(F.col("n") / F.col("files")))).first()[0] or 1)
     staged = work_path(spark, "optimize-staged")
     retired = work_path(spark, "optimize-retired")
     rewrite_partitions(table, staged, by, sort_by, max_rows_per_file)
@@ -296,10 +307,12 @@ def optimize_table(spark: SparkSession, path: str, by: Iterable[str] = sinks.PAR
 
 def compact_files(spark: SparkSession, path: str, by: Iterable[str] = sinks.PARTITION_COLUMNS,
                   max_rows_per_file: int | None = None, schema=None, only_fragmented: bool = False,
-                  target_file_bytes: int | None = None) -> DataFrame:
+                  target_file_bytes: int | None = None, sort_by: Iterable[str] = ("date",)) -> DataFrame:
     """Rewrite each partition's files as one file, or files of at most ``max_rows_per_file``
-    rows (or about ``target_file_bytes`` bytes)."""
-    return optimize_table(spark, path, by, (), max_rows_per_file, schema, only_fragmented, target_file_bytes)
+    rows (or about ``target_file_bytes`` bytes), in order of the columns of ``sort_by`` that
+    the table has, so readers can still skip files by them."""
+    kept = [c for c in sort_by if c in sinks.read_back(spark, path, schema).columns]
+    return optimize_table(spark, path, by, kept, max_rows_per_file, schema, only_fragmented, target_file_bytes)
 
 
 def optimize_zorder(spark: SparkSession, path: str, by: Iterable[str] = sinks.PARTITION_COLUMNS,

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.small import broadcast_if_small
 from quayside.operators.transform import quoted
 
 RANK = "_rank"
@@ -41,7 +40,6 @@ def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order: Sequence
         F.col("_pid").alias("_o_pid"), *[g.alias(f"_o_{c}") for g, c in zip(group, group_cols)],
         "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
         F.sum("_n").over(whole).alias(GROUP_SIZE))
-    offsets = broadcast_if_small(offsets, max_rows=1_000_000)
     cond = tagged["_pid"] == offsets["_o_pid"]
     for c in group_cols:
         cond = cond & tagged[c].eqNullSafe(offsets[f"_o_{c}"])
@@ -69,7 +67,6 @@ def running_sum_within_groups(df: DataFrame, group_cols: Sequence[str], order: S
     earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(F.col("_pid").alias("_o_pid"), *[g.alias(f"_o_{c}") for g, c in zip(group, group_cols)],
                             F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_before"))
-    offsets = broadcast_if_small(offsets, max_rows=1_000_000)
     cond = within["_pid"] == offsets["_o_pid"]
     for c in group_cols:
         cond = cond & within[c].eqNullSafe(offsets[f"_o_{c}"])

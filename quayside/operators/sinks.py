@@ -37,17 +37,13 @@ def microsecond_timestamps(spark: SparkSession):
     finally:
         if old is not None:
             spark.conf.set(key, old)
+        else:
+            spark.conf.unset(key)
 
 
 def _guard(df: DataFrame, path: str, sources: Iterable[str] | None) -> None:
-    """Refuse ``path`` if it overlaps an input folder.
-
-    Callers that know their input folders pass them as ``sources``; otherwise the folders
-    come from the files the DataFrame reads, a list the Spark driver already holds but
-    which is long for a large table.
-    """
-    named = set(sources or ())
-    ensure_disjoint(path, named if named else input_roots(df))
+    """Refuse ``path`` if it overlaps a folder that ``df`` reads or one named in ``sources``."""
+    ensure_disjoint(path, input_roots(df) | set(sources or ()))
 
 
 def write_overwrite(df: DataFrame, path: str, format: str = "parquet",
@@ -142,21 +138,46 @@ def swap_in(spark: SparkSession, staged: str, target: str, retired: str) -> None
     The old table is moved to ``retired`` (nothing is deleted), then the staged one to
     ``target``. Both moves are renames, which are cheap on HDFS and local disks. A
     reader sees the old table or the new one, never files of both; between the two
-    renames the folder is briefly absent.
+    renames the folder is briefly absent. If the second move fails, the old table is moved
+    back before the error is raised. Staged and target must lie on one file system, which is
+    checked before anything moves.
     """
     fs, target_path, jvm = _hadoop_fs(spark, target)
     staged_path = jvm.org.apache.hadoop.fs.Path(staged)
     retired_path = jvm.org.apache.hadoop.fs.Path(retired)
-    if fs.exists(target_path):
+    homes = {_hadoop_fs(spark, p)[0].getUri().toString() for p in (staged, target, retired)}
+    if len(homes) > 1:
+        raise ValueError(f"cannot swap tables between file systems: {sorted(homes)}")
+    had_table = fs.exists(target_path)
+    if had_table:
         fs.mkdirs(retired_path.getParent())
         if not fs.rename(target_path, retired_path):
             raise OSError(f"could not move {target} aside to {retired}")
     else:
         fs.mkdirs(target_path.getParent())
-    if not fs.rename(staged_path, target_path):
+    try:
+        moved = fs.rename(staged_path, target_path)
+    except Exception:
+        if had_table:
+            fs.rename(retired_path, target_path)
+        raise
+    if not moved:
+        if had_table:
+            fs.rename(retired_path, target_path)
         raise OSError(f"could not move {staged} into {target}")
 
 
+def move_aside(spark: SparkSession, path: str, folders: Iterable[str], retired: str) -> None:
+    """Move those of ``folders`` that exist below ``path`` to the same place below ``retired``."""
+    fs, _, jvm = _hadoop_fs(spark, path)
+    for folder in folders:
+        old, new = (jvm.org.apache.hadoop.fs.Path(f"{top.rstrip('/')}/{folder}") for top in (path, retired))
+        if fs.exists(old):
+            fs.mkdirs(new.getParent())
+            if not fs.rename(old, new):
+                raise OSError(f"could not move {old} aside to {new}")
+
+
 def read_back(spark: SparkSession, path: str, schema=None, format: str = "parquet") -> DataFrame:
     """Read a written table, with partition discovery; pass ``schema`` for exact types."""
     reader = spark.read.format(format)

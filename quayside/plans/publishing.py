@@ -7,7 +7,7 @@ their target before writing.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,10 +116,16 @@ def backfill_date_range(records: DataFrame, target: str, first_day: date | str,
     """Reprocess the records of an inclusive range of UTC days and replace those partitions.
 
     Other partitions, the null one included, keep their files untouched (dynamic
-    partition overwrite commits only the partitions present in the new rows).
+    partition overwrite commits only the partitions present in the new rows). Days of the
+    range that have no record any more are moved aside afterwards.
     """
     rows = transform.stamped_distinct(rows_of_days(records, first_day, last_day, date_col), date_col, at)
     sinks.replace_partitions(rows, target, sort_by=(date_col,))
+    filled = {date(*r) for r in rows.select("year", "month", "day").distinct().collect()}
+    first, last = _day(first_day), _day(last_day)
+    empty = {first + timedelta(n) for n in range((last - first).days + 1)} - filled
+    folders = [f"year={d.year}/month={d.month}/day={d.day}" for d in sorted(empty)]
+    sinks.move_aside(records.sparkSession, target, folders, work_path(records.sparkSession, "backfill-retired"))
     return sinks.read_back(records.sparkSession, target, schema or rows.schema)
 
 

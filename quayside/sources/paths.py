@@ -42,12 +42,20 @@ def table_root(file_path: str) -> str:
 
 
 def input_roots(df: DataFrame) -> set[str]:
-    """Table folders that ``df`` reads from (empty for data not read from files)."""
-    try:
-        files = df.inputFiles()
-    except Exception:
-        return set()
-    return {table_root(f) for f in files}
+    """Folders and files that ``df`` was told to read (empty for data not read from files).
+
+    They come from the scans of the analyzed plan, so no file list reaches the Spark driver.
+    """
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    found = set()
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.nodeName().startswith("LogicalRelation") or leaf.getClass().getSimpleName() == "LogicalRelation":
+            relation = leaf.relation()
+            if relation.getClass().getSimpleName() == "HadoopFsRelation":
+                roots = relation.location().rootPaths()
+                found |= {normalize_path(roots.apply(k).toString()) for k in range(roots.size())}
+    return found
 
 
 def ensure_disjoint(target: str, sources: set[str] | list[str] | tuple[str, ...]) -> None:

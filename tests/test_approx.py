@@ -125,7 +125,8 @@ def test_forecast_and_anomalies_shapes(spark, root):
     days = [r.day for r in fc]
     assert days == sorted(days) and len(set(days)) == 7
     an = learn.volume_anomalies(table).collect()
-    assert {r.day for r in an} == {r.day for r in learn.daily_volume(table).collect()}
+    assert {r.day for r in an if r.rows} == {r.day for r in learn.daily_volume(table).collect()}
+    assert all(r.baseline > 0 for r in an if not r.rows)
 
 
 def test_forecast_held_out_accuracy(spark):
