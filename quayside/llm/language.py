@@ -22,6 +22,8 @@ SAMPLE_CHARS = 4000
 # Bytes that the network reads in one go; longer texts are read in pieces of this length.
 SPAN = 128
 SPANS_AT_ONCE = 4096
+# Documents whose bytes are laid out together.
+TEXTS_AT_ONCE = 256
 BLANK = 0x20
 
 
@@ -29,7 +31,7 @@ class ByteTagger:
     """The network: per direction an input table (byte to gates), a recurrent matrix and an
     output matrix. Gates are update, reset and candidate, ``size`` values each."""
 
-    def __init__(self, languages: list[str], size: int = 12, seed: int = 7) -> None:
+    def __init__(self, languages: list[str], size: int = 8, seed: int = 7) -> None:
         rng = np.random.default_rng(seed)
         self.languages, self.size = languages, size
         normal = lambda *shape, scale: rng.normal(0, scale, shape).astype(np.float32)
@@ -186,10 +188,10 @@ def identify(docs: DataFrame, tagger: ByteTagger | None, id_col: str = "doc_id",
     def tagged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-            data = [t.encode() if t else b"" for t in texts.to_pylist()]
-            told = np.flatnonzero([len(t) > 0 for t in data])
-            if len(told):
-                mean = tagger.pooled([data[i] for i in told])
+            every = np.flatnonzero(texts.is_valid().to_numpy(zero_copy_only=False))
+            for at in range(0, len(every), TEXTS_AT_ONCE):
+                told = every[at:at + TEXTS_AT_ONCE]
+                mean = tagger.pooled([texts[i].as_py().encode() for i in told.tolist()])
                 names[told] = np.array(tagger.languages, object)[mean.argmax(axis=1)]
                 scores[told] = np.minimum(mean.max(axis=1), 1.0)
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)],

@@ -24,8 +24,8 @@ from quayside.llm.storage import stored
 from quayside.llm.text import lower_ascii, shingle_hashes, words
 
 # Variants that one task sorts at a time, and fingerprints expanded at a time.
-BUCKET_VARIANTS = 1 << 22
-EXPANDED = 4096
+BUCKET_VARIANTS = 1 << 20
+EXPANDED = 1024
 _LANES = np.uint64(0x0101010101010101)
 
 
