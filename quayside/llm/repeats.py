@@ -31,7 +31,6 @@ SHARD_BYTES = 4_000_000
 SHARED_STRETCHES = 4000
 SEPARATOR = 1
 STRETCHES = "id bigint, version bigint, first int, windows int, leader bigint, digest binary"
-TEXTS_AT_ONCE = 4_000_000
 
 
 def _smallest(values: np.ndarray, span: int) -> np.ndarray:
