@@ -21,7 +21,7 @@ SAMPLE_DOCS = 400
 SAMPLE_CHARS = 4000
 # Bytes that the network reads in one go; longer texts are read in pieces of this length.
 SPAN = 128
-SPANS_AT_ONCE = 4096
+SPANS_AT_ONCE = 1024
 # Documents whose bytes are laid out together.
 TEXTS_AT_ONCE = 256
 BLANK = 0x20
@@ -29,75 +29,97 @@ BLANK = 0x20
 
 class ByteTagger:
     """The network: per direction an input table (byte to gates), a recurrent matrix and an
-    output matrix. Gates are update, reset and candidate, ``size`` values each."""
+    output matrix. Gates are update, reset and candidate, ``size`` values each.
+
+    Arrays have one row per value and one column per text, so every gate is one block of memory.
+    """
 
     def __init__(self, languages: list[str], size: int = 8, seed: int = 7) -> None:
         rng = np.random.default_rng(seed)
         self.languages, self.size = languages, size
         normal = lambda *shape, scale: rng.normal(0, scale, shape).astype(np.float32)
-        self.weights = {"input": normal(2, 256, 3 * size, scale=0.3), "bias": np.zeros((2, 1, 3 * size), np.float32),
-                        "recurrent": normal(2, size, 3 * size, scale=size ** -0.5),
-                        "output": normal(2, size, len(languages), scale=size ** -0.5),
-                        "prior": np.zeros(len(languages), np.float32)}
+        self.weights = {"input": normal(2, 3 * size, 256, scale=0.3), "bias": np.zeros((2, 3 * size, 1), np.float32),
+                        "recurrent": normal(2, 3 * size, size, scale=size ** -0.5),
+                        "output": normal(2, len(languages), size, scale=size ** -0.5),
+                        "prior": np.zeros((len(languages), 1), np.float32)}
 
     def _step(self, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-        """One time step of both directions; x [2, n] bytes, h [2, n, size]."""
+        """One time step of both directions; x [2, n] bytes, h [2, size, n]."""
         w, s = self.weights, self.size
-        given = np.stack([w["input"][0][x[0]], w["input"][1][x[1]]]) + w["bias"]
-        past = h @ w["recurrent"]
-        gates = np.tanh((given[..., :2 * s] + past[..., :2 * s]) * 0.5) * 0.5 + 0.5
-        update, reset = gates[..., :s], gates[..., s:]
-        new = np.tanh(given[..., 2 * s:] + reset * past[..., 2 * s:])
-        return new + update * (h - new), update, reset, new, past[..., 2 * s:]
+        given = np.empty((2, 3 * s, x.shape[1]), w["input"].dtype)
+        for side in (0, 1):
+            np.take(w["input"][side], x[side], axis=1, out=given[side], mode="clip")
+        given += w["bias"]
+        past = w["recurrent"] @ h
+        gates = given[:, :2 * s]
+        gates += past[:, :2 * s]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        update, reset = gates[:, :s], gates[:, s:]
+        new = reset * past[:, 2 * s:]
+        new += given[:, 2 * s:]
+        np.tanh(new, out=new)
+        after = h - new
+        after *= update
+        after += new
+        return after, update, reset, new, past[:, 2 * s:]
+
+    @staticmethod
+    def _normalised(scores: np.ndarray) -> np.ndarray:
+        """Softmax over the languages, in place; scores [length, languages, n]."""
+        scores -= scores.max(axis=1, keepdims=True)
+        np.exp(scores, out=scores)
+        scores /= scores.sum(axis=1, keepdims=True)
+        return scores
 
     def probabilities(self, spans: np.ndarray) -> np.ndarray:
         """[n, length, languages] for bytes [n, length]."""
-        x, w = np.ascontiguousarray(spans.T), self.weights
+        x, w = np.ascontiguousarray(spans.T, np.intp), self.weights
         length, n = x.shape
-        scores = np.tile(w["prior"], (length, n, 1))
-        h = np.zeros((2, n, self.size), np.float32)
+        scores = np.tile(w["prior"], (length, 1, n))
+        h = np.zeros((2, self.size, n), np.float32)
         for t in range(length):
-            h = self._step(np.stack([x[t], x[-1 - t]]), h)[0]
-            scores[t] += h[0] @ w["output"][0]
-            scores[-1 - t] += h[1] @ w["output"][1]
-        scores = np.exp(scores - scores.max(axis=2, keepdims=True))
-        return (scores / scores.sum(axis=2, keepdims=True)).transpose(1, 0, 2)
+            h = self._step(x[[t, -1 - t]], h)[0]
+            scores[t] += w["output"][0] @ h[0]
+            scores[-1 - t] += w["output"][1] @ h[1]
+        return self._normalised(scores).transpose(2, 0, 1)
 
     def gradients(self, spans: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean cross-entropy over all positions, through time."""
-        x, w, s = np.ascontiguousarray(spans.T), self.weights, self.size
+        x, w, s = np.ascontiguousarray(spans.T, np.intp), self.weights, self.size
         length, n = x.shape
-        h, steps = np.zeros((2, n, s), np.float32), []
-        scores = np.tile(w["prior"], (length, n, 1))
+        h, steps = np.zeros((2, s, n), np.float32), []
+        scores = np.tile(w["prior"], (length, 1, n))
         for t in range(length):
-            read = np.stack([x[t], x[-1 - t]])
+            read = x[[t, -1 - t]]
             after, *gates = self._step(read, h)
             steps.append((read, h, after, *gates))
             h = after
-            scores[t] += h[0] @ w["output"][0]
-            scores[-1 - t] += h[1] @ w["output"][1]
-        error = np.exp(scores - scores.max(axis=2, keepdims=True))
-        error /= error.sum(axis=2, keepdims=True)
-        error[:, np.arange(n), labels] -= 1
+            scores[t] += w["output"][0] @ h[0]
+            scores[-1 - t] += w["output"][1] @ h[1]
+        error = self._normalised(scores)
+        error[:, labels, np.arange(n)] -= 1
         error /= length * n
         grad = {k: np.zeros_like(v) for k, v in w.items()}
-        grad["prior"] = error.sum(axis=(0, 1))
-        back = np.zeros((2, n, s), np.float32)
+        grad["prior"] = error.sum(axis=(0, 2))[:, None]
+        back = np.zeros((2, s, n), np.float32)
         for t in reversed(range(length)):
             read, before, after, update, reset, new, past = steps[t]
-            here = np.stack([error[t], error[-1 - t]])
-            grad["output"] += after.transpose(0, 2, 1) @ here
-            back = back + here @ w["output"].transpose(0, 2, 1)
+            here = error[[t, -1 - t]]
+            grad["output"] += here @ after.transpose(0, 2, 1)
+            back = back + w["output"].transpose(0, 2, 1) @ here
             d_new = back * (1 - update) * (1 - new ** 2)
             d_update = back * (before - new) * update * (1 - update)
             d_reset = d_new * past * reset * (1 - reset)
-            d_given = np.concatenate([d_update, d_reset, d_new], axis=2)
-            d_past = np.concatenate([d_update, d_reset, d_new * reset], axis=2)
-            grad["bias"] += d_given.sum(axis=1, keepdims=True)
+            d_given = np.concatenate([d_update, d_reset, d_new], axis=1)
+            d_past = np.concatenate([d_update, d_reset, d_new * reset], axis=1)
+            grad["bias"] += d_given.sum(axis=2, keepdims=True)
             for side in (0, 1):
-                np.add.at(grad["input"][side], read[side], d_given[side])
-            grad["recurrent"] += before.transpose(0, 2, 1) @ d_past
-            back = back * update + d_past @ w["recurrent"].transpose(0, 2, 1)
+                np.add.at(grad["input"][side].T, read[side], d_given[side].T)
+            grad["recurrent"] += d_past @ before.transpose(0, 2, 1)
+            back = back * update + w["recurrent"].transpose(0, 2, 1) @ d_past
         return grad
 
     def fit(self, texts: list[bytes], labels: np.ndarray, rounds: int = 500, batch: int = 128,
@@ -137,7 +159,7 @@ class ByteTagger:
         for at in range(0, len(data), SPANS_AT_ONCE):
             part = slice(at, at + SPANS_AT_ONCE)
             inside = np.arange(SPAN) < real[part, None]
-            np.add.at(total, owner[part], (self.probabilities(data[part]) * inside[..., None]).sum(axis=1))
+            np.add.at(total, owner[part], np.einsum("ntk,nt->nk", self.probabilities(data[part]), inside))
         return total / lengths[:, None]
 
 
