@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.llm.storage import stored
-from quayside.llm.token_counts import CHUNK, KEPT_CHUNKS
+from quayside.llm.token_counts import CHUNK, KEPT_CHUNKS, byte_letters
 from quayside.operators.ranking import RANK, rank_within_groups
 
 PIECES = "id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -38,7 +38,7 @@ class ChunkEncoder(dict):
     """Token ids of texts, as little-endian unsigned 32-bit integers.
 
     A byte-level encoder treats the chunks of a text (words, numbers, signs, white space)
-    one by one, so the ids of each chunk are looked up once and kept.
+    one by one, so each chunk goes straight to the vocabulary's merges once and is kept.
     """
 
     def __init__(self, definition: str) -> None:
@@ -46,12 +46,15 @@ class ChunkEncoder(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= KEPT_CHUNKS:
             self.clear()
-        ids = self[chunk] = self.whole(chunk)
+        spelled = chunk.encode().decode("latin-1").translate(self.letters)
+        ids = self[chunk] = b"".join([t.id.to_bytes(4, "little") for t in self.merge(spelled)])
         return ids
 
     def whole(self, text: str) -> bytes:

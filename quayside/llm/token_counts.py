@@ -34,7 +34,7 @@ CONTRACTIONS = frozenset({"'re", "'ve", "'ll"})
 KEPT_CHUNKS = 300_000
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a byte-level vocabulary: printable Latin-1
     characters stand for themselves, the others are numbered from code point 256 on."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -61,7 +61,7 @@ class PrefixCounter:
 
     def __init__(self, definition: str) -> None:
         data = json.loads(definition)
-        letters = _byte_letters()
+        letters = byte_letters()
         raw = lambda token: bytes(letters[c] for c in token)
         merges = [m if isinstance(m, list) else m.split(" ") for m in data["model"]["merges"]]
         self.rank = {(raw(a), raw(b)): i for i, (a, b) in enumerate(merges)}
