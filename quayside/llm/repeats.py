@@ -23,11 +23,11 @@ from quayside.llm.decontamination import window_hashes
 from quayside.llm.storage import stored
 from quayside.llm.suffixes import common_prefixes, suffix_array
 
-PIECE = 64
+PIECE = 128
 # Bytes of text whose suffixes one task sorts at a time, and the stretches that may share a
 # leader there. A leader with more of them is split into single windows, which are equal if
 # their hashes are.
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 250_000
 SHARED_STRETCHES = 4000
 SEPARATOR = 1
 STRETCHES = "id bigint, version bigint, first int, windows int, leader bigint, digest binary"
@@ -76,6 +76,23 @@ def _runs(flags: np.ndarray) -> list[dict[str, int]]:
 RUNS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
+SALTS = 64
+
+
+def _again(rows: DataFrame, keys: list[str], apart: list[str], count: str = "copies") -> DataFrame:
+    """The rows whose ``keys`` other rows have too, with the number of rows that have them.
+
+    Rows of one key are dealt by a hash of ``apart`` over up to SALTS tasks, so a key that a
+    large part of all rows has is no task's burden. The counts know which of these parts a key
+    has, in the bits of a number, and are repeated for those alone.
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*apart), F.lit(SALTS)).cast("int"))
+    counts = dealt.groupBy(*keys).agg(F.count(F.lit(1)).alias(count), F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_parts"))
+    parts = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda part: F.getbit("_parts", part) == 1)
+    shared = counts.where(F.col(count) > 1).select(*keys, count, F.explode(parts).alias("_salt"))
+    return dealt.join(shared, [*keys, "_salt"]).drop("_salt")
+
+
 def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, version, spans): for each text with repeats, the maximal runs of bytes covered by a
     string of ``length`` bytes that also starts elsewhere, in any text or in the same one.
@@ -103,53 +120,50 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     # One row per distinct stretch, with one place where it stands.
     kinds = every.groupBy("leader", "digest").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "version", "first", "windows")).alias("at"))
-    leaders = kinds.groupBy("leader").agg(F.count(F.lit(1)).alias("kinds"))
-    copied = kinds.where("copies > 1").select("leader", "digest")
-    mixed = stored(kinds.join(leaders.where("kinds > 1"), "leader").select("leader", "digest", "kinds", "at.*"), "mixed")
+    mixed = stored(_again(kinds, ["leader"], ["digest"], "kinds").select("leader", "copies", "kinds", "at.*"), "mixed")
 
     # The texts of those stretches, taken out of their documents.
-    places = mixed.groupBy("id", "version").agg(F.collect_list(F.struct("leader", "digest", "kinds", "first", "windows")).alias("cuts"))
+    places = mixed.groupBy("id", "version").agg(F.collect_list(F.struct("leader", "copies", "kinds", "first", "windows")).alias("cuts"))
     bytes_ = F.encode("text", "UTF-8")
     texts = stored(
         rows.dropDuplicates(["id", "version"]).join(places.withColumnsRenamed({"id": "_i", "version": "_v"}),
                                                     F.col("id").eqNullSafe(F.col("_i")) & (F.col("version") == F.col("_v")))
-        .select(bytes_.alias("data"), F.explode("cuts").alias("c"))
-        .select("c.leader", "c.digest", "c.kinds",
+        .select("id", "version", bytes_.alias("data"), F.explode("cuts").alias("c"))
+        .select("id", "version", "c.first", "c.leader", "c.copies", "c.kinds",
                 F.substring("data", F.col("c.first") + 1, F.col("c.windows") + (length - 1)).alias("data")), "shared")
 
     few = texts.where(F.col("kinds") <= SHARED_STRETCHES)
     size = few.agg(F.sum(F.length("data"))).first()[0] or 0
     shards = int(size // SHARD_BYTES) + 1
 
+    # A stretch with copies helps to find repeats in others; it is one throughout itself.
     def sort_shard(table: pa.Table) -> pa.Table:
         flags = repeated_windows(table.column("data").to_pylist(), length)
-        return pa.table({"leader": table.column("leader"), "digest": table.column("digest"),
-                         "runs": pa.array([_runs(f) for f in flags], RUNS)})
+        return table.select(["id", "version", "first", "copies"]).append_column("runs", pa.array([_runs(f) for f in flags], RUNS))
 
-    kind = "leader bigint, digest binary, runs array<struct<start: int, end: int>>"
+    place = "id bigint, version bigint, first int, copies bigint"
     sorted_ = (few.withColumn("shard", F.pmod(F.xxhash64("leader"), F.lit(shards)))
-               .groupBy("shard").applyInArrow(sort_shard, kind))
+               .groupBy("shard").applyInArrow(sort_shard, f"{place}, runs array<struct<start: int, end: int>>"))
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for leader, digest, data in zip(*(c.to_pylist() for c in batch.columns)):
+            for *at, leader, data in zip(*(c.to_pylist() for c in batch.columns)):
                 hashes = window_hashes(np.frombuffer(data, np.uint8), length)
                 size = len(hashes)
+                numbers = [pa.array([v] * size, t) for v, t in zip(at, (pa.int64(), pa.int64(), pa.int32(), pa.int64()))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([leader] * size, pa.int64()), pa.array([digest] * size, pa.binary()),
-                     pa.array(np.arange(size), pa.int32()), pa.array(hashes.view(np.int64))],
-                    names=["leader", "digest", "start", "window"])
+                    [*numbers, pa.array([leader] * size, pa.int64()), pa.array(np.arange(size), pa.int32()), pa.array(hashes.view(np.int64))],
+                    names=["id", "version", "first", "copies", "leader", "start", "window"])
 
-    windows = (texts.where(F.col("kinds") > SHARED_STRETCHES).select("leader", "digest", "data")
-               .mapInArrow(single, "leader bigint, digest binary, start int, window bigint"))
-    again = windows.groupBy("leader", "window").count().where("count > 1").select("leader", "window")
-    split = (windows.join(again, ["leader", "window"], "left_semi").groupBy("leader", "digest")
-             .agg(F.transform(F.collect_list("start"), lambda s: F.struct(s.alias("start"), (s + 1).alias("end"))).alias("runs")))
+    windows = (texts.where(F.col("kinds") > SHARED_STRETCHES).select("id", "version", "first", "copies", "leader", "data")
+               .mapInArrow(single, f"{place}, leader bigint, start int, window bigint"))
+    run = F.array(F.struct("start", (F.col("start") + 1).alias("end")))
+    split = (_again(windows, ["leader", "window"], ["id", "version", "first", "start"], "times")
+             .select("id", "version", "first", "copies", run.alias("runs")))
 
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("windows").alias("end")))
-    marks = every.join(copied, ["leader", "digest"], "left_semi").select("id", "version", "first", whole.alias("runs")).unionByName(
-        every.join(copied, ["leader", "digest"], "left_anti").join(sorted_.unionByName(split).where(F.size("runs") > 0), ["leader", "digest"])
-        .select("id", "version", "first", "runs"))
+    marks = (_again(every, ["leader", "digest"], ["id", "version", "first"]).select("id", "version", "first", whole.alias("runs"))
+             .unionByName(sorted_.unionByName(split).where((F.col("copies") == 1) & (F.size("runs") > 0)).drop("copies")))
     covered = F.transform("runs", lambda r: F.struct((r["start"] + F.col("first")).alias("start"),
                                                      (r["end"] + F.col("first") + (length - 1)).alias("end")))
 
