@@ -79,18 +79,26 @@ RUNS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 SALTS = 64
 
 
-def _again(rows: DataFrame, keys: list[str], apart: list[str], count: str = "copies") -> DataFrame:
-    """The rows whose ``keys`` other rows have too, with the number of rows that have them.
+def _dealt(rows: DataFrame, apart: list[str]) -> DataFrame:
+    """``rows`` with a part number, 0 to SALTS - 1, by a hash of ``apart``.
 
-    Rows of one key are dealt by a hash of ``apart`` over up to SALTS tasks, so a key that a
-    large part of all rows has is no task's burden. The counts know which of these parts a key
-    has, in the bits of a number, and are repeated for those alone.
+    Joined by key and part, the rows of a key that a large part of all rows has are no single
+    task's burden.
     """
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*apart), F.lit(SALTS)).cast("int"))
-    counts = dealt.groupBy(*keys).agg(F.count(F.lit(1)).alias(count), F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_parts"))
-    parts = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda part: F.getbit("_parts", part) == 1)
-    shared = counts.where(F.col(count) > 1).select(*keys, count, F.explode(parts).alias("_salt"))
-    return dealt.join(shared, [*keys, "_salt"]).drop("_salt")
+    return rows.withColumn("_part", F.pmod(F.xxhash64(*apart), F.lit(SALTS)).cast("int"))
+
+
+def _counted(dealt: DataFrame, keys: list[str], count: str, *more: Column) -> DataFrame:
+    """Rows per key, and in the bits of ``<count>_parts`` the parts that a key has rows in."""
+    return dealt.groupBy(*keys).agg(F.count(F.lit(1)).alias(count),
+                                    F.bit_or(F.expr("shiftleft(1L, _part)")).alias(f"{count}_parts"), *more)
+
+
+def _per_part(counts: DataFrame, count: str) -> DataFrame:
+    """The keys that several rows have, once for each of their parts."""
+    every = F.sequence(F.lit(0), F.lit(SALTS - 1))
+    own = F.filter(every, lambda part: F.getbit(f"{count}_parts", part) == 1)
+    return counts.where(F.col(count) > 1).withColumn("_part", F.explode(own)).drop(f"{count}_parts")
 
 
 def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -105,22 +113,29 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, version, text in zip(*(c.to_pylist() for c in batch.columns)):
-                data = text.encode()
+            ids, versions, texts = batch.columns
+            found, digests = [], []
+            for text in texts:
+                data = text.as_py().encode()
                 first, windows, leader = stretches(np.frombuffer(data, np.uint8), length)
-                digests = [hashlib.blake2b(data[a:a + n + length - 1], digest_size=16).digest()
-                           for a, n in zip(first.tolist(), windows.tolist())]
-                size = len(first)
+                found.append((first, windows, leader))
+                digests += [hashlib.blake2b(data[a:a + n + length - 1], digest_size=16).digest()
+                            for a, n in zip(first.tolist(), windows.tolist())]
+            if found:
+                row = np.repeat(np.arange(len(found)), [len(first) for first, _, _ in found])
+                first, windows, leader = (np.concatenate(c) for c in zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc] * size, pa.int64()), pa.array([version] * size, pa.int64()),
-                     pa.array(first, pa.int32()), pa.array(windows, pa.int32()), pa.array(leader),
-                     pa.array(digests, pa.binary())], names=["id", "version", "first", "windows", "leader", "digest"])
-
-    every = stored(rows.mapInArrow(cut, STRETCHES), "stretches")
-    # One row per distinct stretch, with one place where it stands.
-    kinds = every.groupBy("leader", "digest").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "version", "first", "windows")).alias("at"))
-    mixed = stored(_again(kinds, ["leader"], ["digest"], "kinds").select("leader", "copies", "kinds", "at.*"), "mixed")
+                    [ids.take(pa.array(row)), versions.take(pa.array(row)), pa.array(first, pa.int32()),
+                     pa.array(windows, pa.int32()), pa.array(leader), pa.array(digests, pa.binary())],
+                    names=["id", "version", "first", "windows", "leader", "digest"])
+
+    every = _dealt(stored(rows.mapInArrow(cut, STRETCHES), "stretches"), ["id", "version", "first"])
+    # One row per distinct stretch, with one place where it stands: the values of one row.
+    place = ["id", "version", "first", "windows"]
+    kinds = _dealt(_counted(every, ["leader", "digest"], "copies", *[F.first(c).alias(c) for c in place]), ["digest"])
+    leaders = _per_part(_counted(kinds, ["leader"], "kinds"), "kinds")
+    shared = stored(kinds.join(leaders, ["leader", "_part"], "left").where("copies > 1 or kinds > 1").drop("_part"), "shared")
+    mixed, copied = shared.where("kinds > 1"), shared.select("leader", "digest", "copies", "copies_parts")
 
     # The texts of those stretches, taken out of their documents.
     places = mixed.groupBy("id", "version").agg(F.collect_list(F.struct("leader", "copies", "kinds", "first", "windows")).alias("cuts"))
@@ -130,7 +145,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
                                                     F.col("id").eqNullSafe(F.col("_i")) & (F.col("version") == F.col("_v")))
         .select("id", "version", bytes_.alias("data"), F.explode("cuts").alias("c"))
         .select("id", "version", "c.first", "c.leader", "c.copies", "c.kinds",
-                F.substring("data", F.col("c.first") + 1, F.col("c.windows") + (length - 1)).alias("data")), "shared")
+                F.substring("data", F.col("c.first") + 1, F.col("c.windows") + (length - 1)).alias("data")), "mixed")
 
     few = texts.where(F.col("kinds") <= SHARED_STRETCHES)
     size = few.agg(F.sum(F.length("data"))).first()[0] or 0
@@ -141,28 +156,30 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         flags = repeated_windows(table.column("data").to_pylist(), length)
         return table.select(["id", "version", "first", "copies"]).append_column("runs", pa.array([_runs(f) for f in flags], RUNS))
 
-    place = "id bigint, version bigint, first int, copies bigint"
+    at = "id bigint, version bigint, first int, copies bigint"
     sorted_ = (few.withColumn("shard", F.pmod(F.xxhash64("leader"), F.lit(shards)))
-               .groupBy("shard").applyInArrow(sort_shard, f"{place}, runs array<struct<start: int, end: int>>"))
+               .groupBy("shard").applyInArrow(sort_shard, f"{at}, runs array<struct<start: int, end: int>>"))
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for *at, leader, data in zip(*(c.to_pylist() for c in batch.columns)):
+            for *known, leader, data in zip(*(c.to_pylist() for c in batch.columns)):
                 hashes = window_hashes(np.frombuffer(data, np.uint8), length)
                 size = len(hashes)
-                numbers = [pa.array([v] * size, t) for v, t in zip(at, (pa.int64(), pa.int64(), pa.int32(), pa.int64()))]
+                numbers = [pa.array([v] * size, t) for v, t in zip(known, (pa.int64(), pa.int64(), pa.int32(), pa.int64()))]
                 yield pa.RecordBatch.from_arrays(
                     [*numbers, pa.array([leader] * size, pa.int64()), pa.array(np.arange(size), pa.int32()), pa.array(hashes.view(np.int64))],
                     names=["id", "version", "first", "copies", "leader", "start", "window"])
 
     windows = (texts.where(F.col("kinds") > SHARED_STRETCHES).select("id", "version", "first", "copies", "leader", "data")
-               .mapInArrow(single, f"{place}, leader bigint, start int, window bigint"))
+               .mapInArrow(single, f"{at}, leader bigint, start int, window bigint"))
     run = F.array(F.struct("start", (F.col("start") + 1).alias("end")))
-    split = (_again(windows, ["leader", "window"], ["id", "version", "first", "start"], "times")
+    windows = _dealt(windows, ["id", "version", "first", "start"])
+    again = _per_part(_counted(windows, ["leader", "window"], "times"), "times")
+    split = (windows.join(again, ["leader", "window", "_part"], "left_semi")
              .select("id", "version", "first", "copies", run.alias("runs")))
 
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("windows").alias("end")))
-    marks = (_again(every, ["leader", "digest"], ["id", "version", "first"]).select("id", "version", "first", whole.alias("runs"))
+    marks = (every.join(_per_part(copied, "copies"), ["leader", "digest", "_part"], "left_semi").select("id", "version", "first", whole.alias("runs"))
              .unionByName(sorted_.unionByName(split).where((F.col("copies") == 1) & (F.size("runs") > 0)).drop("copies")))
     covered = F.transform("runs", lambda r: F.struct((r["start"] + F.col("first")).alias("start"),
                                                      (r["end"] + F.col("first") + (length - 1)).alias("end")))
