@@ -190,11 +190,13 @@ def top_error_messages(attempts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent folded error messages of failed attempts.
 
     Messages are the last non-blank line of the error, lower-cased with digit runs
-    folded to '#'. Ties go to the message that sorts first byte by byte.
+    folded to '#'. Ties go to the message that sorts first byte by byte. A blank error has
+    no message and is left out.
     """
     failed = (distinct_attempts(attempts)
               .where((F.col("ok") == F.lit(False)) & F.col("error").isNotNull())
-              .select("run_id", error_signature(F.col("error")).alias("message")))
+              .select("run_id", error_signature(F.col("error")).alias("message"))
+              .where(F.col("message").isNotNull()))
     counted = failed.groupBy("message").agg(F.count(F.lit(1)).alias("attempts"),
                                             F.count_distinct("run_id").alias("runs"))
     top = counted.orderBy(F.desc("attempts"), F.asc("message")).limit(k)

@@ -191,7 +191,7 @@ m AS (SELECT run_id,
       FROM a WHERE ok = false AND error IS NOT NULL)
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, message) AS INTEGER) AS rank,
        message, count(*) AS attempts, count(DISTINCT run_id) AS runs
-FROM m GROUP BY message
+FROM m WHERE message IS NOT NULL GROUP BY message
 QUALIFY rank <= 10
 """
 

@@ -140,3 +140,9 @@ def test_copy_timeout_is_strict_and_open_attempts_use_as_of(spark):
     got = {(r.run_id, r.attempt): (r.still_running, round(r.overrun_s, 6))
            for r in runs.copy_timeout_breaches(df, as_of).collect()}
     assert got == {(2, 1): (False, 0.000001), (3, 1): (True, 3600.0)}
+
+
+def test_blank_errors_have_no_message(spark):
+    rows = [attempt(n, 1, 1, False, t(1), t(2), error=e) for n, e in enumerate([" \n", "", "\r\n\t", "Disk 7 full"])]
+    top = runs.top_error_messages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r.rank, r.message, r.attempts) for r in top] == [(1, "disk # full", 1)]
