@@ -26,19 +26,33 @@ def _line_hash(line: Column) -> Column:
 def site_spread(docs: DataFrame, min_sites: int, site_col: str = "source", text_col: str = "text") -> DataFrame:
     """(line_hash, sites) of the lines that stand on at least ``min_sites`` distinct sites.
 
-    A HyperLogLog sketch of the sites is kept per line hash; sketches merge, so a line that
-    a third of all documents carry reaches the shuffle as one row per task. Lines whose
-    estimate is near ``min_sites`` are counted exactly. Blank lines and null sites don't count.
+    Copies of a whole text don't spread its lines: a text that stands on several sites adds
+    one site to the count of each of its lines, as any other text does. The count is therefore
+    the smaller of two: the sites a line stands on, and its witnesses. The witness of a text is
+    its site, or the text itself if several sites have it. Blank lines and null sites don't count.
+
+    A HyperLogLog sketch of each is kept per line hash; sketches merge, so a line that a third
+    of all documents carry reaches the shuffle as one row per task. Lines whose estimate is
+    near ``min_sites`` are counted exactly.
     """
-    lines = (docs.select(F.col(site_col).cast("string").alias("site"), F.explode(F.split(text_col, "\n")).alias("line"))
-             .where("trim(line) <> ''").select(_line_hash(F.col("line")).alias("line_hash"), "site"))
-    estimates = stored(
-        lines.groupBy("line_hash").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_LG_K)).alias("sites"))
-        .where(F.col("sites") >= min_sites * (1 - NEAR)), "spread")
+    texts = (docs.select(F.col(site_col).cast("string").alias("site"), F.xxhash64(text_col).alias("text_hash"),
+                         F.transform(F.filter(F.split(text_col, "\n"), lambda x: F.trim(x) != ""), _line_hash).alias("lines"))
+             .where(F.col("site").isNotNull()))
+    copied = stored(texts.groupBy("text_hash").agg(F.min("site").alias("low"), F.max("site").alias("high"))
+                    .where("low <> high").select(F.col("text_hash").alias("copied")), "copied-texts")
+    lines = (texts.join(copied, texts["text_hash"] == copied["copied"], "left")
+             .select("site", F.coalesce("copied", F.xxhash64("site")).alias("witness"), F.explode("lines").alias("line_hash")))
+
+    def sketched(col: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K))
+
+    estimates = stored(lines.groupBy("line_hash").agg(F.least(sketched("site"), sketched("witness")).alias("sites"))
+                       .where(F.col("sites") >= min_sites * (1 - NEAR)), "spread")
     clear = estimates.where(F.col("sites") > min_sites * (1 + NEAR))
     near = estimates.where(F.col("sites") <= min_sites * (1 + NEAR)).select("line_hash")
-    counted = (lines.join(near, "line_hash", "left_semi").distinct()
-               .groupBy("line_hash").agg(F.count("site").alias("sites")).where(F.col("sites") >= min_sites))
+    counted = (lines.join(near, "line_hash", "left_semi").groupBy("line_hash")
+               .agg(F.least(F.count_distinct("site"), F.count_distinct("witness")).alias("sites"))
+               .where(F.col("sites") >= min_sites))
     return clear.unionByName(counted)
 
 
@@ -48,10 +62,10 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site_col: str = "so
     number, plus ``n_lines_removed``.
 
     A line is boilerplate if it stands on ``min_sites`` sites or more (compared without
-    blanks at its ends). A document that consists of such lines by half or more of its
-    characters is left whole: it is a copy of a document, not a page with boilerplate
-    around its own text, and near-duplicate removal decides on it. Null texts stay null,
-    repeated rows stay repeated, and an input column named ``n_lines_removed`` is replaced.
+    blanks at its ends), where copies of a whole text count as one; see :func:`site_spread`.
+    Every such line goes, so a document without lines of its own becomes an empty text.
+    Copies that differ in a line are different texts. Null texts stay null, repeated rows
+    stay repeated, and an input column named ``n_lines_removed`` is replaced.
     """
     spread = site_spread(docs, min_sites, site_col, text_col).select("line_hash")
     marks = (docs.select(_row_key(id_col, text_col).alias("_key"), F.explode(F.split(text_col, "\n")).alias("_line"))
@@ -68,8 +82,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site_col: str = "so
 
     text = F.col(text_col)
     result = joined.withColumn("_cut", F.when(F.col("_drop").isNotNull(), let(F.split(text, "\n"), cut)))
-    own = F.coalesce(F.length("_cut.text") * 2 > F.length(text), F.lit(False))
-    return (keep_columns(result.withColumn(text_col, F.when(own, F.col("_cut.text")).otherwise(text))
-                         .withColumn("_n", F.when(own, F.col("_cut.n")).otherwise(0).cast("long")),
+    return (keep_columns(result.withColumn(text_col, F.coalesce("_cut.text", text))
+                         .withColumn("_n", F.when(text.isNotNull(), F.coalesce("_cut.n", F.lit(0))).otherwise(0).cast("long")),
                          keyed.drop("_key").withColumn("_n", F.lit(0)))
             .withColumnRenamed("_n", "n_lines_removed"))
