@@ -2,7 +2,9 @@
 
 The second kind is found by the Shannon entropy of a window that slides over each long
 unbroken string. Every character class (hexadecimal digits, or letters and digits with the
-signs of base 64) has its own threshold, because it has its own highest possible entropy.
+signs of base 64) has its own threshold, because it has its own highest possible entropy,
+and is judged wherever a string has a long enough run of it: a hexadecimal key is found
+also behind ``sig=`` or in a path.
 """
 
 from __future__ import annotations
@@ -27,10 +29,18 @@ ENTROPY = "entropy"
 KINDS = (*FORMS, ENTROPY)
 WINDOW = 20
 # Character classes with the entropy in bits per character from which a window is random.
-CLASSES = ((re.compile("[0-9a-fA-F]+"), 3.1), (re.compile("[A-Za-z0-9+/_=-]+"), 3.8))
+CLASSES = ((re.compile("[0-9a-fA-F]{20,}"), 3.1), (re.compile("[A-Za-z0-9+/_=-]{20,}"), 3.8))
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# Pairs of letters that words hardly ever have, though a random string soon does.
+RARE_PAIRS = (("q", "abcdefghijkmnopqrstvwxyz"), ("j", "bcdfghjklmnpqrtvwxz"), ("v", "bcdfghjkmnpqtwxz"), ("x", "bdgjknqrvxz"),
+              ("z", "fjqvx"), ("bcdfghjkmqsvwz", "x"), ("bdfgjkmpqvwxz", "q"), ("cfgjkmpqvwxz", "j"), ("bcfgjkmpqtvwxz", "v"),
+              ("bdfghjkmpqvwx", "z"))
+# A capital after a small letter begins a new word, but words of two letters are few.
+UNLIKE_WORDS = "|".join(["[a-z](?!As|At|By|Do|Id|If|In|Is|It|No|Of|On|Or|To|Up)[A-Z]{1,2}[a-z][A-Z]",
+                         *[f"[{a}{a.upper()}][{b}]|[{a.upper()}][{b.upper()}]" for a, b in RARE_PAIRS]])
 # Strings that look random but give nothing away: UUIDs, content digests, words without a digit.
-ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"sha(1|256|512)-[A-Za-z0-9+/=]+", r"[^0-9]+")
+ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"sha(1|256|512)-[A-Za-z0-9+/=]+",
+           rf"(?!.*(?:{UNLIKE_WORDS}))[^0-9]+")
 # What any finding contains; texts without it are not sent to Python.
 SUSPICIOUS = r"(?i:passw|secret|token|api_?key)|AKIA|[0-9a-f]{16}|[A-Za-z0-9+/_=-]{20}"
 
@@ -64,6 +74,18 @@ def random_stretches(text: str, threshold: float) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def random_spans(text: str) -> list[tuple[int, int]]:
+    """Random stretches of every run of one character class in ``text``; those that meet are one."""
+    found = sorted((run.start() + a, run.start() + b) for chars, threshold in CLASSES for run in chars.finditer(text)
+                   for a, b in random_stretches(run[0], threshold))
+    spans: list[tuple[int, int]] = []
+    for start, end in found:
+        if spans and start <= spans[-1][1]:
+            start, end = spans[-1][0], max(end, spans.pop()[1])
+        spans.append((start, end))
+    return spans
+
+
 def find_secrets(text: str, allowed: Sequence[re.Pattern] = ()) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, by start and then kind; known forms and random strings."""
     found = []
@@ -71,8 +93,7 @@ def find_secrets(text: str, allowed: Sequence[re.Pattern] = ()) -> list[tuple[st
         found += [(kind, *m.span()) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
     for m in CANDIDATE.finditer(text):
         if not any(p.fullmatch(m[0]) for p in allowed):
-            threshold = next(t for chars, t in CLASSES if chars.fullmatch(m[0]))
-            found += [(ENTROPY, m.start() + a, m.start() + b) for a, b in random_stretches(m[0], threshold)]
+            found += [(ENTROPY, m.start() + a, m.start() + b) for a, b in random_spans(m[0])]
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
 
