@@ -18,8 +18,15 @@ from quayside.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops documents without any recognisable language; fills in missing languages."""
-    tagged = language.identify(docs, language.train_tagger(docs))
+    """Drops documents without any recognisable language; fills in missing languages.
+
+    If no document has a language to learn from, only texts without a letter can be told
+    to have none; the others stay, their language unknown.
+    """
+    tagger = language.train_tagger(docs)
+    if tagger is None:
+        return docs.where(language.has_letter(F.col("text")))
+    tagged = language.identify(docs, tagger)
     kept = tagged.where(F.col("lang_pred") != language.UNKNOWN)
     return keep_columns(kept.withColumn("lang", F.coalesce("lang", "lang_pred")), docs)
 
