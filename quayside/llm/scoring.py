@@ -1,10 +1,13 @@
 """Log-probability of texts under language models trained on the corpus itself.
 
 Two scores per text. The base score takes every word's probability from its count in the
-training documents. The model splits it: a log-bilinear network predicts the class of the
-next word (classes are word endings) from the two words before it, and the counts give the
-word within its class. The network is trained in numpy by noise-contrastive estimation on
-the class triples of all training documents, and normalised over all classes when scoring.
+training documents. The model is a log-bilinear network that predicts the next word from the
+vectors of the two words before it. Frequent words have vectors of their own, and the
+vocabulary grows with the corpus; rare words share the vectors of a class (by their ending),
+and counts give the word within it. Words are grouped by frequency: the network predicts the
+group and then the word in it, so a probability is normalised over the whole vocabulary at
+the cost of its root. Training is noise-contrastive, on all training tokens, in the tasks
+that hold them; the tasks' networks are averaged after each round.
 
 Word counts are too many for one machine, so texts are encoded in blocks with a vocabulary
 each. A block's words meet their corpus-wide counts in one shuffle and come back to it.
@@ -30,8 +33,13 @@ CLASSES = 64
 END = CLASSES - 1  # class of the end of a text; also stands before its first word
 SMOOTHING = 0.1
 BLOCK_DOCS = 4000
+# Words with vectors of their own: those seen this often, up to this many times the root of all tokens.
+FREQUENT, VOCABULARY = 10, 4
+# Every token is learnt from once, or more often in a small corpus, until so many are drawn.
+LEAST_DRAWS = 1_500_000
+ROUNDS = 3
 BLOCKS = ("block string, ids array<bigint>, held_out array<boolean>, lengths array<int>, low binary, high binary, "
-          "words array<bigint>, counts array<bigint>, classes array<int>, triples array<int>, triple_counts array<bigint>")
+          "words array<bigint>, counts array<bigint>, classes array<int>")
 
 
 def word_classes(vocabulary: pa.Array) -> np.ndarray:
@@ -41,15 +49,17 @@ def word_classes(vocabulary: pa.Array) -> np.ndarray:
     return each[endings.indices.to_numpy()] if len(each) else each
 
 
-def _triples(classes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Code of (class two back, class before, class) per token; texts don't see each other."""
-    classes = classes.astype(np.int64)
-    one, two = np.r_[END, classes[:-1]], np.r_[END, END, classes[:-2]][:len(classes)]
+def _before(units: np.ndarray, ends: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The units two back and one back of each token; texts don't see each other."""
+    one, two = np.r_[end, units[:-1]], np.r_[end, end, units[:-2]][:len(units)]
     starts = np.r_[0, ends[:-1] + 1]
-    one[starts] = two[starts] = END
-    seconds = starts[starts < ends] + 1
-    two[seconds] = END
-    return (two * CLASSES + one) * CLASSES + classes
+    one[starts] = two[starts] = end
+    two[starts[starts < ends] + 1] = end
+    return two, one
+
+
+def _tokens(row: dict) -> np.ndarray:
+    return np.frombuffer(row["low"], np.uint16) + (np.frombuffer(row["high"], np.uint16).astype(np.int64) << 16)
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,70 +76,147 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             learn = np.repeat(~part.column("held_out").to_numpy(zero_copy_only=False), lengths)
             hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False).astype(object), categorize=False)
             classes = np.r_[word_classes(coded.dictionary), END].astype(np.uint8)
-            triples, counts = np.unique(_triples(classes[tokens], np.cumsum(lengths) - 1)[learn], return_counts=True)
             row = {"block": f"{TaskContext.get().partitionId()}-{number}", "ids": part.column("id"),
                    "held_out": part.column("held_out"), "lengths": lengths.astype(np.int32),
                    "low": tokens.astype(np.uint16).tobytes(), "high": (tokens >> 16).astype(np.uint16).tobytes(),
                    "words": np.r_[hashes.astype(np.uint64).view(np.int64), 0],
-                   "counts": np.bincount(tokens[learn], minlength=known + 1), "classes": classes,
-                   "triples": triples.astype(np.int32), "triple_counts": counts}
+                   "counts": np.bincount(tokens[learn], minlength=known + 1), "classes": classes}
             number += 1
             kinds = [pa.string(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(),
-                     pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()),
-                     pa.list_(pa.int32()), pa.list_(pa.int64())]
+                     pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([v.to_pylist() if isinstance(v, pa.Array) else v], k) for v, k in zip(row.values(), kinds)],
                 names=list(row))
 
 
+def _summed(rows: np.ndarray, values: np.ndarray, like: np.ndarray) -> np.ndarray:
+    """``values`` added up by row, in the shape of ``like``."""
+    size = values.shape[1]
+    at = (rows[:, None] * size + np.arange(size)).reshape(-1)
+    return np.bincount(at, values.reshape(-1), like.size).reshape(like.shape)
+
+
 class LogBilinear:
-    """Scores class c after classes a, b by (near * r[b] + far * r[a]) . q[c] + bias[c]."""
+    """Scores unit c after units a, b by (near * r[b] + far * r[a]) . q[c] + bias[c], and its group likewise.
 
-    def __init__(self, size: int = 16, seed: int = 5) -> None:
+    Units are the rare words' classes (the end among them) and the words in ``words``, which are
+    hashes; ``counts`` are those of the classes and then of the words.
+    """
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, size: int = 16, seed: int = 5) -> None:
+        counts = counts + SMOOTHING
+        by_count = np.argsort(-counts, kind="stable")
+        self.place = np.argsort(by_count)  # units are numbered by falling frequency
+        self.order = np.argsort(words)
+        self.words, self.end = words[self.order], int(self.place[END])
+        share = counts[by_count] / counts.sum()
+        mass = np.cumsum(np.sqrt(share))
+        group = np.unique((mass / mass[-1] * np.ceil(np.sqrt(len(share))) * 0.999999).astype(int), return_inverse=True)[1]
+        self.group, self.bounds = group, np.searchsorted(group, np.arange(group[-1] + 2))
+        self.group_share = np.bincount(group, share)
+        self.share = share / self.group_share[group]
         rng = np.random.default_rng(seed)
-        self.params = {"r": rng.normal(0, 0.1, (CLASSES, size)), "q": rng.normal(0, 0.1, (CLASSES, size)),
-                       "near": np.ones(size), "far": np.ones(size), "bias": np.full(CLASSES, -np.log(CLASSES))}
-
-    def fit(self, triples: np.ndarray, counts: np.ndarray, steps: int = 3000, batch: int = 512, noise: int = 16,
-            rate: float = 0.05, seed: int = 6) -> LogBilinear:
-        """Noise-contrastive estimation: tell each true class from ``noise`` classes drawn by
-        their frequency. Triples are drawn by their counts; steps are scaled as in AdaGrad."""
-        if not len(triples):
-            return self
-        rng, p = np.random.default_rng(seed), self.params
-        share = np.bincount(triples % CLASSES, counts, CLASSES) + 1.0
-        share /= share.sum()
-        draws = np.cumsum(counts) / counts.sum()
-        seen = {k: np.full_like(v, 1e-6) for k, v in p.items()}
-        for _ in range(steps):
-            code = triples[np.minimum(np.searchsorted(draws, rng.random(batch)), len(triples) - 1)]
-            a, b = code // CLASSES ** 2, code // CLASSES % CLASSES
-            others = rng.choice(CLASSES, (batch, noise), p=share)
-            told = np.concatenate([(code % CLASSES)[:, None], others], axis=1)
+        vectors = lambda n: rng.normal(0, 0.1, (n, size)).astype(np.float32)
+        self.params = {"r": vectors(len(share)), "q": vectors(len(share)), "bias": np.log(self.share).astype(np.float32),
+                       "group_q": vectors(group[-1] + 1), "group_bias": np.log(self.group_share).astype(np.float32),
+                       "near": np.ones(size, np.float32), "far": np.ones(size, np.float32)}
+
+    def units(self, words: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Unit of each word, and whether it is the word's own."""
+        if not len(self.words):
+            return self.place[classes], np.zeros(len(words), bool)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        own = (self.words[at] == words) & (classes != END)
+        return self.place[np.where(own, CLASSES + self.order[at], classes)], own
+
+    def _by_group(self, units: np.ndarray):
+        """(tokens, first unit, end of units) of each group of several units."""
+        order = np.argsort(self.group[units], kind="stable")
+        cuts = np.searchsorted(self.group[units][order], np.arange(len(self.bounds)))
+        for g in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(self.bounds) > 1)):
+            yield order[cuts[g]:cuts[g + 1]], self.bounds[g], self.bounds[g + 1]
+
+    def fit(self, two: np.ndarray, one: np.ndarray, units: np.ndarray, rng: np.random.Generator, seen: dict,
+            noise: int = 16, rate: float = 0.05) -> None:
+        """One pass of noise-contrastive estimation: tell the true group, and the true unit in
+        it, from others drawn by frequency. Steps are scaled as in AdaGrad, by ``seen``."""
+        p, batch = self.params, 64 * len(self.group_share)
+        order = rng.permutation(len(units))
+        for at in range(0, len(order), batch):
+            pick = order[at:at + batch]
+            a, b, c = two[pick], one[pick], units[pick]
             context = p["near"] * p["r"][b] + p["far"] * p["r"][a]
-            scores = np.einsum("nd,nkd->nk", context, p["q"][told]) + p["bias"][told]
-            error = 1 / (1 + np.exp(-(scores - np.log(noise * share[told]))))
-            error[:, 0] -= 1
-            error /= batch
-            back = np.einsum("nk,nkd->nd", error, p["q"][told])
-            grad = {k: np.zeros_like(v) for k, v in p.items()}
-            np.add.at(grad["q"], told, error[..., None] * context[:, None])
-            np.add.at(grad["bias"], told, error)
-            np.add.at(grad["r"], b, back * p["near"])
-            np.add.at(grad["r"], a, back * p["far"])
+            back, grad = np.zeros_like(context), {k: np.zeros_like(v) for k, v in p.items()}
+
+            def contrast(rows, true, share, q, bias, q_grad, bias_grad):
+                others = np.searchsorted(np.cumsum(share), rng.random(noise) * share.sum()).clip(max=len(share) - 1)
+                h = context[rows]
+                shift = bias - np.log(noise * share).astype(np.float32)
+                odds = lambda scores, which: 1 / (1 + np.exp(-np.clip(scores + shift[which], -30, 30)))
+                right = (odds(np.einsum("nd,nd->n", h, q[true]), true) - 1) / np.float32(len(pick))
+                wrong = odds(h @ q[others].T, others) / np.float32(len(pick))
+                back[rows] += right[:, None] * q[true] + wrong @ q[others]
+                q_grad += _summed(true, right[:, None] * h, q) + _summed(others, wrong.T @ h, q)
+                bias_grad += np.bincount(true, right, len(bias)) + np.bincount(others, wrong.sum(axis=0), len(bias))
+
+            contrast(slice(None), self.group[c], self.group_share, p["group_q"], p["group_bias"], grad["group_q"], grad["group_bias"])
+            for rows, low, high in self._by_group(c):
+                mine = slice(low, high)
+                contrast(rows, c[rows] - low, self.share[mine], p["q"][mine], p["bias"][mine], grad["q"][mine], grad["bias"][mine])
+            grad["r"] += _summed(np.r_[a, b], np.concatenate([back * p["far"], back * p["near"]]), p["r"])
             grad["near"], grad["far"] = (back * p["r"][b]).sum(axis=0), (back * p["r"][a]).sum(axis=0)
             for k, g in grad.items():
                 seen[k] += g * g
                 p[k] -= rate * g / np.sqrt(seen[k])
-        return self
 
-    def table(self) -> np.ndarray:
-        """log10 probability of every triple code, normalised over the predicted class."""
-        p = self.params
-        context = (p["far"] * p["r"])[:, None] + (p["near"] * p["r"])[None]
-        scores = context.reshape(-1, context.shape[-1]) @ p["q"].T + p["bias"]
-        scores -= scores.max(axis=1, keepdims=True)
-        return ((scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)).reshape(-1)
+    def log10(self, two: np.ndarray, one: np.ndarray, units: np.ndarray, at_once: int = 1 << 15) -> np.ndarray:
+        """log10 probability of each unit after the two before it, normalised over all units."""
+        p, found = self.params, np.zeros(len(units))
+
+        def normalised(scores: np.ndarray, true: np.ndarray) -> np.ndarray:
+            scores -= scores.max(axis=1, keepdims=True)
+            told = scores[np.arange(len(true)), true]
+            return told - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+        for at in range(0, len(units), at_once):
+            part = slice(at, at + at_once)
+            c, out = units[part], found[part]
+            context = p["near"] * p["r"][one[part]] + p["far"] * p["r"][two[part]]
+            out += normalised(context @ p["group_q"].T + p["group_bias"], self.group[c])
+            for rows, low, high in self._by_group(c):
+                out[rows] += normalised(context[rows] @ p["q"][low:high].T + p["bias"][low:high], c[rows] - low)
+        return found / np.log(10)
+
+
+def _train(blocks: DataFrame, model: LogBilinear, learnt: int) -> None:
+    """Fits ``model`` to all training tokens; each round takes its share of every block's texts."""
+    passes = max(1, -(-LEAST_DRAWS // max(learnt, 1))) if learnt else 0
+    passes = min(passes, 100)
+    for turn in range(ROUNDS if passes else 0):
+        def learn(batches: Iterator[pa.RecordBatch], turn: int = turn) -> Iterator[pa.RecordBatch]:
+            rng, drawn = np.random.default_rng([turn, TaskContext.get().partitionId()]), 0
+            seen = {k: np.full_like(v, 1e-6) for k, v in model.params.items()}
+            for batch in batches:
+                for row in batch.to_pylist():
+                    lengths = np.array(row["lengths"])
+                    units = model.units(np.array(row["words"]), np.array(row["classes"]))[0][_tokens(row)]
+                    two, one = _before(units, np.cumsum(lengths) - 1, model.end)
+                    mine = np.repeat(~np.array(row["held_out"]) & (np.arange(len(lengths)) % ROUNDS == turn), lengths)
+                    for _ in range(passes):
+                        model.fit(two[mine], one[mine], units[mine], rng, seen)
+                    drawn += int(mine.sum())
+            if drawn:
+                yield pa.record_batch({"drawn": pa.array([drawn], pa.int64()),
+                                       **{k: pa.array([v.tobytes()], pa.binary()) for k, v in model.params.items()}})
+
+        kinds = ", ".join(["drawn bigint", *[f"{k} binary" for k in model.params]])
+        total, sums = 0, {k: np.zeros(v.shape) for k, v in model.params.items()}
+        for row in stored(blocks.mapInArrow(learn, kinds), "networks").toLocalIterator():
+            total += row["drawn"]
+            for k, v in sums.items():
+                v += row["drawn"] * np.frombuffer(row[k], np.float32).reshape(v.shape)
+        if total:
+            model.params = {k: (v / total).astype(np.float32) for k, v in sums.items()}
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -142,10 +229,6 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     """
     blocks = stored(docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(held_out, F.lit(True)).alias("held_out"),
                                 words(lower_ascii(F.col(text_col))).alias("words")).mapInArrow(_encode, BLOCKS), "blocks")
-    triples = (blocks.select(F.explode(F.arrays_zip("triples", "triple_counts")).alias("t"))
-               .groupBy("t.triples").agg(F.sum("t.triple_counts")).collect())
-    codes, seen = (np.array(c, np.int64) for c in (zip(*sorted(map(tuple, triples))) if triples else ([], [])))
-    classed = LogBilinear().fit(codes, seen).table()
 
     # Each word's corpus-wide count, at its place in each block's vocabulary; one of the rows
     # of a word stands for it when distinct words are counted.
@@ -154,27 +237,35 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     spread = (blocks.select("block", F.posexplode(F.arrays_zip("words", "counts", "classes")).alias("place", "w"))
               .select("block", "place", F.col("w.words").alias("word"), F.col("w.counts").alias("n"),
                       F.col("w.classes").alias("class")))
-    counted = stored(spread.select("block", "place", "class", F.sum("n").over(word).alias("total"),
+    counted = stored(spread.select("block", "place", "word", "class", F.sum("n").over(word).alias("total"),
                                    (F.min(here).over(word) == here).alias("once")), "word-counts")
     sums = np.zeros((CLASSES, 2))
     for row in (counted.where("once and total > 0").groupBy("class")
                 .agg(F.sum("total").alias("n"), F.count(F.lit(1)).alias("distinct")).collect()):
         sums[row["class"]] = row["n"], row["distinct"]
     learnt, distinct = sums.sum(axis=0)
-    in_class = np.log10(sums[:, 0] + SMOOTHING * (sums[:, 1] + 1))
     overall = np.log10(learnt + SMOOTHING * (distinct + 1))
+    frequent = (counted.where((F.col("class") != END) & F.col("once") & (F.col("total") >= FREQUENT))
+                .orderBy(F.desc("total"), "word").limit(int(VOCABULARY * learnt ** 0.5) + 1).select("word", "class", "total").collect())
+    own_words, own_classes, own_totals = (np.array([r[k] for r in frequent], np.int64) for k in ("word", "class", "total"))
+    rare = sums - np.stack([np.bincount(own_classes, own_totals, CLASSES), np.bincount(own_classes, minlength=CLASSES)], axis=1)
+    in_class = np.log10(rare[:, 0] + SMOOTHING * (rare[:, 1] + 1))
+    network = LogBilinear(own_words, np.r_[rare[:, 0], own_totals])
+    _train(blocks.select("held_out", "lengths", "low", "high", "words", "classes"), network, int(learnt))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                tokens = np.frombuffer(row["low"], np.uint16) + (np.frombuffer(row["high"], np.uint16).astype(np.int64) << 16)
+                tokens = _tokens(row)
                 ends = np.cumsum(row["lengths"]) - 1
                 starts = np.r_[0, ends[:-1] + 1]
                 totals, classes = np.array(row["totals"], np.int64), np.array(row["classes"], np.uint8)
                 weight = np.log10(totals + SMOOTHING)
                 per_text = lambda values: np.add.reduceat(values, starts)
                 base = per_text((weight - overall)[tokens])
-                model = per_text((weight - in_class[classes])[tokens] + classed[_triples(classes[tokens], ends)])
+                units, own = network.units(np.array(row["words"]), classes)
+                within = np.where(own | (classes == END), 0, weight - in_class[classes])
+                model = per_text(within[tokens] + network.log10(*_before(units[tokens], ends, network.end), units[tokens]))
                 known = per_text((totals > 0).astype(np.int64)[tokens])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row["ids"], pa.int64()), pa.array(row["held_out"], pa.bool_()),
@@ -184,6 +275,6 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     back = (counted.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "total"))).alias("found"))
             .select("block", F.col("found.total").alias("totals")))
-    return (blocks.select("block", "ids", "held_out", "lengths", "low", "high", "classes").join(back, "block")
+    return (blocks.select("block", "ids", "held_out", "lengths", "low", "high", "words", "classes").join(back, "block")
             .mapInArrow(score, "id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
                                "base_score double, score double").withColumnRenamed("id", id_col))
