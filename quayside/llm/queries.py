@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import decontamination, language, lines, near_duplicates, packing, quality, repeats, scoring, secrets, token_counts
+from quayside.llm import (clustering, decontamination, language, lines, near_duplicates, packing, quality, repeats,
+                          resampling, scoring, secrets, token_counts)
 from quayside.tables import read_table
 
 
@@ -81,3 +82,16 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     found = repeats.remove_repeats(read_table(spark, tables, "documents"), length=400)
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts; the drawn tenth has a rank."""
+    return resampling.resample(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"),
+                               percent=10, min_words=20, seed=2024, longest=1, n_buckets=10_000)
+
+
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Cluster of each 64-component embedding, with a digest of its centroid."""
+    found = clustering.cluster_vectors(read_table(spark, tables, "embeddings"), k=8, rounds=10, size=64, seed=3)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
