@@ -11,7 +11,7 @@ import re
 from datetime import datetime, timedelta
 from typing import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import sinks
@@ -21,6 +21,7 @@ from quayside.operators.transform import as_instant, quoted
 from quayside.session import work_path
 from quayside.sources.files import list_files
 from quayside.sources.paths import is_data_file_name, last_segment, normalize_path
+from quayside.sources.storage import delete_below
 
 DEFAULT_RETAIN_HOURS = 168
 SMALL_FILE_BYTES = 128 * 1024 * 1024
@@ -103,8 +104,8 @@ def reclaimable_bytes(files: DataFrame, as_of: datetime | str,
         F.coalesce(F.sum(F.when(cond, F.col("size_bytes"))), F.lit(0)).cast("long").alias("bytes"))
 
 
-def expired_files(files: DataFrame, as_of: datetime | str,
-                  retain_hours: float = DEFAULT_RETAIN_HOURS) -> DataFrame:
+def expired_files(files: DataFrame, as_of: datetime | str, retain_hours: float = DEFAULT_RETAIN_HOURS,
+                  keep: Iterable[str] = ()) -> DataFrame:
     """The files a vacuum at ``as_of`` removes, with the instant they stopped being needed.
 
     Live files never expire. A table with no live file at all is refused: its rows are
@@ -115,65 +116,26 @@ def expired_files(files: DataFrame, as_of: datetime | str,
     expired = files.where(expires(as_of, retain_hours))
     return (expired.join(tables_with_live, "table_name", "left_semi")
             .select("path", "table_name", "size_bytes",
-                    F.coalesce(F.col("removed_at"), F.col("modified_at")).alias("expired_since")))
+                    F.coalesce(F.col("removed_at"), F.col("modified_at")).alias("expired_since"), *keep))
 
 
-def _delete_partition(root: str):
-    """A task function deleting the listed files that lie below ``root``.
-
-    It runs in Spark tasks and depends on pyarrow only, so executors need no copy of
-    this package.
-    """
-    import posixpath
-    from urllib.parse import urlsplit
-
-    def located(path: str, base: str = "") -> tuple[str, str]:
-        """File system and full path in it; object stores have the bucket as first folder."""
-        parts = urlsplit(path.replace("%", "%25")) if "://" in path else None
-        if path.startswith("file:"):
-            return "file", posixpath.normpath("/" + path[len("file:"):].lstrip("/"))
-        if parts is None:
-            return "", posixpath.normpath(path if path.startswith("/") else f"{base}/{path}")
-        scheme = "s3" if parts.scheme in ("s3", "s3a", "s3n") else parts.scheme
-        key = path.split("://", 1)[1]
-        return f"{scheme}", posixpath.normpath(key if scheme in ("s3", "gs") else "/" + key.partition("/")[2])
-
-    def delete(rows):
-        from pyarrow import fs
-        scheme, base = located(root)
-        if scheme in ("", "file"):
-            filesystem = fs.LocalFileSystem()
-        else:
-            filesystem, _ = fs.FileSystem.from_uri(scheme + "://" + root.split("://", 1)[1])
-        for row in rows:
-            own, full = located(row["path"], base)
-            if own and own != (scheme or "file"):
-                raise ValueError(f"{row['path']} is not on the file system of {root}")
-            if not own and row["path"].startswith("/") and scheme in ("s3", "gs"):
-                raise ValueError(f"{row['path']} names no bucket")
-            if not full.startswith(base.rstrip("/") + "/"):
-                continue
-            try:
-                filesystem.delete_file(full)
-            except FileNotFoundError:
-                pass
-    return delete
-
-
-def vacuum(files: DataFrame, root: str, as_of: datetime | str,
+def vacuum(files: DataFrame, root: str | Column, as_of: datetime | str,
            retain_hours: float = DEFAULT_RETAIN_HOURS, dry_run: bool = True) -> DataFrame:
-    """Find, and unless ``dry_run`` delete, the expired files of the table under ``root``.
+    """Find, and unless ``dry_run`` delete, the expired files of the tables in ``files``.
 
-    The list of expired files is checkpointed before anything is deleted, so the
-    returned rows stay the same after deletion and a retried task deletes nothing new.
-    Deletion runs in Spark tasks; a path outside ``root`` is never touched.
+    ``root`` is the folder of the table, or a column over ``files`` that gives each table's own
+    folder, so one run can clean many tables. Paths are absolute or relative to that folder, and a
+    listed file outside it is never touched. The list of expired files is checkpointed before
+    anything is deleted, so the returned rows stay the same after deletion and a retried task
+    deletes nothing new. Deletion runs in Spark tasks.
     """
-    plan = expired_files(files, as_of, retain_hours)
+    folder = root if isinstance(root, Column) else F.lit(root)
+    plan = expired_files(files.withColumn("_root", folder), as_of, retain_hours, keep=("_root",))
     if dry_run:
-        return plan
+        return plan.drop("_root")
     plan = plan.checkpoint()
-    plan.select("path").foreachPartition(_delete_partition(root))
-    return plan
+    plan.select("_root", "path").foreachPartition(delete_below)
+    return plan.drop("_root")
 
 
 def compaction_bin_packing(files: DataFrame, target_bytes: int = SMALL_FILE_BYTES,
