@@ -7,20 +7,20 @@ whose names start with '_' or '.' (commit markers, checksums) are never data.
 
 from __future__ import annotations
 
-import re
 from datetime import datetime, timedelta
+from functools import reduce
 from typing import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.operators import sinks
 from quayside.functions.rows import row_fingerprint
-from quayside.operators.ranking import RANK, rank_within_groups, running_sum_within_groups
+from quayside.operators.ranking import GROUP_SIZE, RANK, rank_within_groups, running_sum_within_groups
 from quayside.operators.transform import as_instant, quoted
-from quayside.session import work_path
+from quayside.session import work_path, written
 from quayside.sources.files import list_files
-from quayside.sources.paths import is_data_file_name, last_segment, normalize_path
+from quayside.sources.paths import is_data_file_name, last_segment, relative_to
 from quayside.sources.storage import delete_below
 
 DEFAULT_RETAIN_HOURS = 168
@@ -189,6 +189,72 @@ def rewrite_partitions(df: DataFrame, path: str, by: Iterable[str], sort_by: Ite
         writer.save(path)
 
 
+def _matching(left: DataFrame, right: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """``left`` with the other columns of ``right``, which has one row per value of ``keys``, null included."""
+    keys = list(keys)
+    named = right.select(*[quoted(c).alias(f"_r_{i}") for i, c in enumerate(keys)], *[c for c in right.columns if c not in keys])
+    same = reduce(lambda a, b: a & b, [quoted(c).eqNullSafe(F.col(f"_r_{i}")) for i, c in enumerate(keys)])
+    return left.join(named, same).drop(*[f"_r_{i}" for i in range(len(keys))])
+
+
+def _write_slots(slotted: DataFrame, slots: int, path: str, by: list[str], sort_by: list[str], columns: list[str]) -> None:
+    """Write each ``_slot`` as one file, by a task of its own, in order of ``sort_by``."""
+    laid_out = (slotted.repartitionById(max(1, slots), F.col("_slot").cast("int"))
+                .sortWithinPartitions(*[quoted(c).asc_nulls_first() for c in by + sort_by]).select(*map(quoted, columns)))
+    with sinks.microsecond_timestamps(slotted.sparkSession):
+        laid_out.write.mode("overwrite").partitionBy(*by).parquet(path)
+
+
+def write_clustered(df: DataFrame, path: str, by: Iterable[str] = sinks.PARTITION_COLUMNS, col: str = "date",
+                    files_per_partition: int = 4) -> None:
+    """Write ``df`` with ``files_per_partition`` files in each partition, each a range of ``col``.
+
+    A quantile sketch of ``col`` per partition, from a scan of those columns only, gives every
+    partition its own split points, so a hot day is written by as many tasks as a quiet one and
+    its files are just larger. Rows of a value that fills whole ranges are dealt over them by a
+    hash, as are rows without a value; else ranges don't overlap.
+    """
+    by, n = list(by), files_per_partition
+    shares = [i / n for i in range(1, n)] or [0.5]
+    splits = df.groupBy(*map(quoted, by)).agg(F.percentile_approx(quoted(col), shares, 10_000).alias("_splits"))
+    numbered = splits.withColumn("_first", (F.row_number().over(Window.orderBy(*map(quoted, by))) - 1) * n)
+    numbered = written(numbered, "split-points")
+    below = F.size(F.filter("_splits", lambda s: s < quoted(col)))
+    equal = F.size(F.filter("_splits", lambda s: s == quoted(col)))
+    dealt = F.pmod(row_fingerprint(df), F.when(quoted(col).isNull(), n).otherwise(F.greatest(equal, F.lit(1))))
+    place = F.least(F.when(quoted(col).isNull(), 0).otherwise(below) + dealt, F.lit(n - 1))
+    _write_slots(_matching(df, numbered, by).withColumn("_slot", F.col("_first") + place), numbered.count() * n,
+                 path, by, [col], df.columns)
+
+
+def _limits(table: DataFrame, by: list[str], target_rows: int) -> DataFrame:
+    """Rows per file for each partition: ``target_rows``, or more where the partition would else get
+    more files than it has, or as many although several of them are small."""
+    files = table.groupBy(*map(quoted, by), F.col("_metadata.file_path").alias("_file")).agg(F.count(F.lit(1)).alias("n"))
+    held = files.groupBy(*map(quoted, by)).agg(
+        F.sum("n").alias("n"), (F.count(F.lit(1)) - (F.count_if(F.col("n") < target_rows) > 1).cast("int")).alias("files"))
+    return held.select(*map(quoted, by), F.greatest(F.lit(target_rows), F.ceil(F.col("n") / F.col("files"))).cast("long").alias("_limit"))
+
+
+def rewrite_clustered(table: DataFrame, path: str, by: list[str], col: str, target_rows: int) -> None:
+    """Write a table's rows as files of about ``target_rows``, each a range of ``col``.
+
+    Rows are cut into blocks by their exact rank in the partition. A value of ``col`` that crosses
+    into the next block goes there whole, so file ranges are disjoint; only a value
+    with more rows than a block spans files.
+    """
+    ranked = rank_within_groups(table, by, [quoted(col).asc_nulls_first(), row_fingerprint(table).asc()]).drop(GROUP_SIZE)
+    ranked = _matching(ranked, written(_limits(table, by, target_rows), "file-limits"), by)
+    ranked = ranked.withColumn("_block", F.floor((F.col(RANK) - 1) / F.col("_limit")))
+    starts = ranked.where((F.col(RANK) - 1) % F.col("_limit") == 0).select(*map(quoted, by), "_block", quoted(col).alias("_start"))
+    of_partition = Window.partitionBy(*map(quoted, by)).orderBy("_block")
+    blocks = written(starts.select("*", F.lead(F.struct("_start")).over(of_partition).alias("_next"),
+                                   (F.row_number().over(Window.orderBy(*map(quoted, by), "_block")) - 1).alias("_slot")), "file-starts")
+    crosses = F.col("_next").isNotNull() & quoted(col).eqNullSafe(F.col("_next._start")) & ~quoted(col).eqNullSafe(F.col("_start"))
+    slotted = _matching(ranked, blocks, [*by, "_block"]).withColumn("_slot", F.col("_slot") + crosses.cast("int"))
+    _write_slots(slotted, blocks.count(), path, by, [col], table.columns)
+
+
 def partition_key(by: Iterable[str]):
     """The partition folder path Spark writes for a row, e.g. ``year=2024/month=1/day=5``."""
     parts = []
@@ -223,8 +289,12 @@ def rows_for_file_size(spark: SparkSession, path: str, target_file_bytes: int, s
 def optimize_table(spark: SparkSession, path: str, by: Iterable[str] = sinks.PARTITION_COLUMNS,
                    sort_by: Iterable[str] = (), max_rows_per_file: int | None = None,
                    schema=None, only_fragmented: bool = False,
-                   target_file_bytes: int | None = None) -> DataFrame:
-    """Compact (and, with ``sort_by``, cluster) the table at ``path`` in place.
+                   target_file_bytes: int | None = None, cluster_by: str | None = None) -> DataFrame:
+    """Compact the table at ``path`` in place.
+
+    No file gets more than ``max_rows_per_file`` rows. With ``cluster_by`` files are disjoint
+    ranges of that column instead, the number is a target, and no partition gets more files than
+    it had (see :func:`rewrite_clustered`).
 
     The new layout is written to a staging folder in the shared checkpoint folder and
     then swapped in with renames, so a failed rewrite leaves the table as it was. The
@@ -251,14 +321,12 @@ def optimize_table(spark: SparkSession, path: str, by: Iterable[str] = sinks.PAR
         if not folders:
             return table
         table = table.where(partition_key(by).isin(folders))
-    if max_rows_per_file:
-        # A partition never gets more files than it had: raise the limit to what that takes.
-        held = (table.groupBy(*[quoted(c) for c in by])
-                .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("_metadata.file_path").alias("files")))
-        max_rows_per_file = max(int(max_rows_per_file), held.agg(F.max(F.ceil(F.col("n") / F.col("files")))).first()[0] or 1)
     staged = work_path(spark, "optimize-staged")
     retired = work_path(spark, "optimize-retired")
-    rewrite_partitions(table, staged, by, sort_by, max_rows_per_file)
+    if cluster_by and max_rows_per_file:
+        rewrite_clustered(table, staged, by, cluster_by, int(max_rows_per_file))
+    else:
+        rewrite_partitions(table, staged, by, [cluster_by] if cluster_by else sort_by, max_rows_per_file)
     if only_fragmented:
         for folder in folders:
             sinks.swap_in(spark, f"{staged}/{folder}", f"{path.rstrip('/')}/{folder}", f"{retired}/{folder}")
@@ -281,15 +349,7 @@ def optimize_zorder(spark: SparkSession, path: str, by: Iterable[str] = sinks.PA
                     col: str = "date", target_rows: int | None = None, schema=None,
                     only_fragmented: bool = False, target_file_bytes: int | None = None) -> DataFrame:
     """Compact and cluster by ``col``: each file sorted, file ranges disjoint in a partition."""
-    return optimize_table(spark, path, by, (col,), target_rows, schema, only_fragmented, target_file_bytes)
-
-
-def _relative_to(root: str, file_uri):
-    """``file_uri`` (as Spark reports it, percent-encoded) relative to ``root``."""
-    base = normalize_path(root).rstrip("/")
-    base = base.split("://", 1)[1].split("/", 1)[1] if "://" in base else base.lstrip("/")
-    decoded = F.url_decode(F.regexp_replace(file_uri, r"\+", "%2B"))
-    return F.regexp_replace(decoded, r"^([a-zA-Z][a-zA-Z0-9+.-]*:)?(//[^/]*)?/*" + re.escape(base) + "/", "")
+    return optimize_table(spark, path, by, (), target_rows, schema, only_fragmented, target_file_bytes, cluster_by=col)
 
 
 def table_file_inventory(spark: SparkSession, root: str, table_name: str, date_col: str = "date",
@@ -305,7 +365,7 @@ def table_file_inventory(spark: SparkSession, root: str, table_name: str, date_c
     """
     listing = list_files(spark, root)
     table = sinks.read_back(spark, root, schema)
-    stats = (table.select(_relative_to(root, F.col("_metadata.file_path")).alias("path"), F.col(date_col))
+    stats = (table.select(relative_to(root, F.col("_metadata.file_path")).alias("path"), F.col(date_col))
              .groupBy("path").agg(F.count(F.lit(1)).alias("num_rows"), F.min(date_col).alias("min_date"),
                                   F.max(date_col).alias("max_date")))
     folder = F.regexp_extract(F.col("path"), r"^(.*)/[^/]*$", 1)

@@ -379,3 +379,75 @@ def stage_duration_stats(attempts: DataFrame) -> DataFrame:
         F.max(F.when(rank == F.ceil(size * F.lit(0.5)), F.col("duration_s"))).alias("p50_s"),
         F.max(F.when(rank == F.ceil(size * F.lit(0.95)), F.col("duration_s"))).alias("p95_s"),
         F.max("duration_s").alias("max_s"))
+
+
+# Log events of each stage: its request, a failed attempt, its success.
+STAGE_EVENTS = {
+    (1, "copy"): ("copy_requested", "copy_request_failed", "copy_started"),
+    (2, "transform"): ("transform_requested", "transform_job_failed", "transform_job_created"),
+}
+
+
+def attempts_from_log(log_events: DataFrame, max_attempts: int = 3) -> DataFrame:
+    """The attempt history of all runs, rebuilt from the launcher's log.
+
+    Every numbered failure line is a failed attempt. A stage that succeeded has one more attempt
+    after them, and so has one that was requested and is still waiting for an outcome or a retry
+    (``ok`` null), unless its attempts are used up. Lines shipped twice change nothing: they
+    are reduced to one row per run, stage, kind and attempt before anything moves.
+    """
+    def per_event(values: dict) -> Column:
+        return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[F.col("event")]
+
+    stages = {e: stage for stage, events in STAGE_EVENTS.items() for e in events}
+    step = {e: i for events in STAGE_EVENTS.values() for i, e in enumerate(events)}
+    lines = log_events.where("run_id IS NOT NULL").select(
+        "run_id", per_event({e: n for e, (n, _) in stages.items()}).alias("stage_no"), per_event(step).alias("step"),
+        F.when(per_event(step) == 1, F.col("attempt")).alias("attempt"), "ts", "log_id", "detail",
+        F.try_element_at("context", F.lit("pipeline")).alias("pipeline"))
+    told = lines.groupBy("run_id", "stage_no", "step", "attempt").agg(
+        F.min("ts").alias("logged_at"), F.min_by("detail", F.struct("ts", "log_id")).alias("error"), F.min("pipeline").alias("pipeline"))
+    of_run, of_stage = Window.partitionBy("run_id"), Window.partitionBy("run_id", "stage_no")
+    failed, done = F.max("attempt").over(of_stage), F.max(F.col("step") == 2).over(of_stage)
+    told = told.withColumns({"pipeline": F.min("pipeline").over(of_run), "failed": F.coalesce(failed, F.lit(0)), "done": done})
+    failure, success = F.col("step") == 1, F.col("step") == 2
+    waiting = (F.col("step") == 0) & ~F.col("done") & (F.col("failed") < max_attempts)
+    return told.where((failure & F.col("attempt").isNotNull()) | success | waiting).select(
+        "run_id", "pipeline", "stage_no", F.create_map(*[F.lit(x) for stage in STAGE_EVENTS for x in stage])[F.col("stage_no")].alias("stage"),
+        F.when(failure, F.col("attempt")).otherwise(F.col("failed") + 1).cast("int").alias("attempt"),
+        F.when(failure, False).when(success, True).alias("ok"), F.when(failure, F.col("error")).alias("error"),
+        F.when(failure | success, F.col("logged_at")).alias("logged_at"))
+
+
+def colliding_publishes(attempts: DataFrame, stage_no: int = 2) -> DataFrame:
+    """Runs whose publishing stage overlapped in time with another run's of the same pipeline.
+
+    Each publish replaces the whole table, so of two that overlap one is lost: ``overwritten`` says
+    that another one ended later. Spans that only touch don't collide. All starts and ends of a
+    pipeline are counted along one line, so no pair is formed and a pipeline with most runs is
+    spread over many tasks.
+    """
+    spans = (attempts.groupBy("run_id").agg(
+        F.min_by("pipeline", F.struct("stage_no", "attempt")).alias("pipeline"),
+        F.min(F.when((F.col("stage_no") == stage_no) & F.col("ended_at").isNotNull(), F.col("started_at"))).alias("started_at"),
+        F.max(F.when(F.col("stage_no") == stage_no, F.col("ended_at"))).alias("ended_at")).where("ended_at IS NOT NULL"))
+    point = F.col("started_at") == F.col("ended_at")
+    # Counts of starts and ends travel in one number, 32 bits each.
+    moments = (spans.select("pipeline", F.col("started_at").alias("t"), F.lit(1 << 32).alias("v"), point.cast("long").alias("points"))
+               .unionAll(spans.select("pipeline", F.col("ended_at").alias("t"), F.lit(1).cast("long").alias("v"), F.lit(0).cast("long")))
+               .groupBy("pipeline", "t").agg(F.sum("v").alias("v"), F.sum("points").alias("points")))
+    counted = running_sum_within_groups(moments, ["pipeline"], [F.col("t")], F.col("v"), "upto")
+    starts, ends = F.shiftright("upto", 32), F.col("upto").bitwiseAND(F.lit((1 << 32) - 1))
+    line = counted.select(F.col("pipeline").alias("p"), "t", (starts - F.shiftright("v", 32)).alias("started"), ends.alias("ended"), "points")
+
+    def at(side: str) -> DataFrame:
+        return line.select(*[F.col(c).alias(f"{side}_{c}") for c in line.columns])
+
+    met = spans
+    for side, moment in (("s", "started_at"), ("e", "ended_at")):
+        met = met.join(at(side), F.col("pipeline").eqNullSafe(F.col(f"{side}_p")) & (F.col(moment) == F.col(f"{side}_t")))
+    # Spans begun before this one ends, less those over before it starts, less itself.
+    others = F.col("e_started") - F.col("s_ended") + F.when(point, F.col("s_points")).otherwise(F.lit(-1))
+    later = F.col("e_started") - F.col("e_ended") + F.col("e_points") > 0
+    return (met.select("run_id", "pipeline", "started_at", "ended_at", others.cast("long").alias("collisions"), later.alias("overwritten"))
+            .where("collisions > 0"))

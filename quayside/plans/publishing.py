@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from quayside.functions.dates import utc_date
 from quayside.operators import sinks, transform
 from quayside.session import work_path
-from quayside.sources.files import scan_recursive
+from quayside.sources.files import merged_schema, scan_recursive
 from quayside.sources.paths import paths_overlap
 
 
@@ -48,6 +48,17 @@ def copy_merge_landing(spark: SparkSession, landing: str, dst: str, format: str
     return sinks.read_back(spark, dst, schema)
 
 
+def merge_drifted_files(spark: SparkSession, landing: str, dst: str) -> DataFrame:
+    """Merge Parquet files whose columns changed over time into one file at ``dst``; read it back.
+
+    No column, struct field or row is lost: what a file lacks is null, and of two whole-number
+    types the wider one is kept (see :func:`~quayside.sources.files.merged_schema`). Types that
+    can't be reconciled stop the copy before anything is written.
+    """
+    _disjoint(landing=landing, dst=dst)
+    return copy_merge_landing(spark, landing, dst, schema=merged_schema(spark, landing))
+
+
 def transform_stage(spark: SparkSession, landing_out: str, target: str,
                     schema: T.StructType | None = None, at: datetime | str | None = None,
                     date_col: str = "date") -> DataFrame:

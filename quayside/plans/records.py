@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import sinks, transform
+from quayside.operators import maintenance, sinks, transform
 from quayside.session import work_path
 from quayside.tables import read_table, table_path
 
@@ -98,17 +98,14 @@ def write_partitioned_days(spark: SparkSession, root: str, at: datetime | str =
 
 def zorder_cluster(spark: SparkSession, root: str, files_per_partition: int = 4,
                    at: datetime | str = DEFAULT_AT, target: str | None = None) -> DataFrame:
-    """Write the transformed records clustered by date, about ``files_per_partition`` files a day.
+    """Write the transformed records clustered by date, ``files_per_partition`` files a day.
 
-    The range shuffle is sized from the number of day partitions, so each file covers
-    a narrow, non-overlapping slice of one day and Parquet min/max statistics on date
-    let readers skip it.
+    Each file covers a narrow, non-overlapping slice of one day, and Parquet min/max statistics
+    on date let readers skip it.
     """
     target = target or work_path(spark, "clustered")
     rows = transform.stamped_distinct(records(spark, root), at=at)
-    days = rows.select("year", "month", "day").distinct().count()
-    sinks.write_partitioned(rows, target, num_ranges=max(1, days * files_per_partition),
-                            sources=[table_path(root, RECORDS)])
+    maintenance.write_clustered(rows, target, files_per_partition=files_per_partition)
     return sinks.read_back(spark, target, rows.schema)
 
 

@@ -106,6 +106,16 @@ def cluster_error_messages(spark: SparkSession, root: str) -> DataFrame:
     return learn.cluster_error_messages(attempts(spark, root))
 
 
+def attempts_from_log(spark: SparkSession, root: str) -> DataFrame:
+    """The attempt history of all runs, rebuilt from the launcher's log."""
+    return ops.attempts_from_log(read_table(spark, root, "log_events"))
+
+
+def colliding_publishes(spark: SparkSession, root: str) -> DataFrame:
+    """Runs whose transform stage overlapped with another run's of the same pipeline."""
+    return ops.colliding_publishes(attempts(spark, root))
+
+
 # DuckDB statements of the same results, over the input tables registered as views.
 _DISTINCT_ATTEMPTS_SQL = "SELECT DISTINCT ON (run_id, stage_no, attempt) * FROM run_attempts"
 
@@ -289,3 +299,31 @@ SELECT start AS run_id,
        CASE WHEN parent_known THEN false ELSE parent IS NOT NULL END AS missing_parent
 FROM ends
 """
+
+ATTEMPTS_FROM_LOG_SQL = """
+WITH e AS (SELECT * FROM log_events JOIN (VALUES
+             ('copy_requested', 1, 'copy', 0), ('copy_request_failed', 1, 'copy', 1), ('copy_started', 1, 'copy', 2),
+             ('transform_requested', 2, 'transform', 0), ('transform_job_failed', 2, 'transform', 1),
+             ('transform_job_created', 2, 'transform', 2)) k(event, stage_no, stage_name, step) USING (event)
+           WHERE run_id IS NOT NULL),
+p AS (SELECT run_id, min(context['pipeline']) AS pipeline FROM log_events GROUP BY run_id),
+f AS (SELECT run_id, stage_no, stage_name, attempt, min(ts) AS logged_at, first(detail ORDER BY ts, log_id) AS error
+      FROM e WHERE step = 1 AND attempt IS NOT NULL GROUP BY ALL),
+s AS (SELECT run_id, stage_no, stage_name, min(ts) FILTER (WHERE step = 2) AS success, bool_or(step = 0) AS requested,
+             coalesce(max(attempt) FILTER (WHERE step = 1), 0) AS failed FROM e GROUP BY ALL),
+a AS (SELECT run_id, stage_no, stage_name, attempt, false AS ok, error, logged_at FROM f
+      UNION ALL
+      SELECT run_id, stage_no, stage_name, failed + 1, CASE WHEN success IS NOT NULL THEN true END, NULL, success
+      FROM s WHERE success IS NOT NULL OR (requested AND failed < 3))
+SELECT run_id, pipeline, stage_no, stage_name AS stage, attempt, ok, error, logged_at FROM a LEFT JOIN p USING (run_id)
+"""
+
+COLLIDING_PUBLISHES_SQL = """
+WITH s AS (SELECT run_id, first(pipeline ORDER BY stage_no, attempt) AS pipeline,
+                  min(started_at) FILTER (WHERE stage_no = 2 AND ended_at IS NOT NULL) AS started_at,
+                  max(ended_at) FILTER (WHERE stage_no = 2) AS ended_at FROM run_attempts GROUP BY run_id)
+SELECT a.run_id, a.pipeline, a.started_at, a.ended_at, count(*) AS collisions, bool_or(b.ended_at > a.ended_at) AS overwritten
+FROM s a JOIN s b ON a.pipeline IS NOT DISTINCT FROM b.pipeline AND a.run_id != b.run_id
+                 AND a.started_at < b.ended_at AND b.started_at < a.ended_at
+GROUP BY ALL
+"""

@@ -77,3 +77,11 @@ def is_data_file_name(name: Column) -> Column:
 def last_segment(path: Column) -> Column:
     """The last segment of a '/'-separated path."""
     return F.element_at(F.split(path, "/"), -1)
+
+
+def relative_to(root: str, file_uri: Column) -> Column:
+    """``file_uri`` (as Spark reports it, percent-encoded) relative to ``root``."""
+    base = normalize_path(root).rstrip("/")
+    base = base.split("://", 1)[1].split("/", 1)[1] if "://" in base else base.lstrip("/")
+    decoded = F.url_decode(F.regexp_replace(file_uri, r"\+", "%2B"))
+    return F.regexp_replace(decoded, r"^([a-zA-Z][a-zA-Z0-9+.-]*:)?(//[^/]*)?/*" + re.escape(base) + "/", "")

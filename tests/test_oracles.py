@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from quayside.plans import alerts, files, landed, profiles, records, runs
+from quayside.plans import alerts, files, landed, profiles, records, runs, versions
 from tests.compare import diff, duck_rows, spark_rows
 from tests.conftest import data_root
 
@@ -50,6 +50,12 @@ CASES = {
     "rerun_chains": (runs.rerun_chains, runs.RERUN_CHAINS_SQL),
     "retry_effectiveness": (runs.retry_effectiveness, runs.RETRY_EFFECTIVENESS_SQL),
     "stage_duration_stats": (runs.stage_duration_stats, runs.STAGE_DURATION_STATS_SQL),
+    "attempts_from_log": (runs.attempts_from_log, runs.ATTEMPTS_FROM_LOG_SQL),
+    "colliding_publishes": (runs.colliding_publishes, runs.COLLIDING_PUBLISHES_SQL),
+    "record_history": (versions.record_history, versions.RECORD_HISTORY_SQL),
+    "daily_amounts": (versions.daily_amounts, versions.DAILY_AMOUNTS_SQL),
+    "missing_deliveries": (versions.missing_deliveries, versions.MISSING_DELIVERIES_SQL),
+    "publish_changes": (versions.publish_changes, versions.PUBLISH_CHANGES_SQL),
     "derive_alerts": (alerts.derive_alerts, alerts.DERIVE_ALERTS_SQL),
     "route_alerts": (alerts.route_alerts, alerts.ROUTE_ALERTS_SQL),
     "alert_outbox": (alerts.alert_outbox, alerts.ALERT_OUTBOX_SQL),
