@@ -84,19 +84,18 @@ def parse_date_text(text: Column) -> Column:
     A bare date means midnight UTC, a missing offset means UTC, and impossible calendar
     dates such as 2023-02-29 give null rather than rolling over.
     """
-    def group(i: int) -> Column:
-        return F.regexp_extract(text, DATE_TEXT_PATTERN, i)
+    # A text that matches has its digits in fixed places; only the end varies in length.
+    def digits(at: int, n: int = 2) -> Column:
+        return F.substring(text, at, n).cast("int")
 
     matches = text.rlike(DATE_TEXT_PATTERN)
-    has_time = group(4) != F.lit("")
-    fraction = F.rpad(group(7), 6, "0")
-    seconds = F.when(has_time, F.concat(group(6), F.lit("."), fraction)).otherwise(F.lit("0")) \
+    has_time = F.length(text) > 10
+    ending = F.substring(text, 20, 40)
+    fraction = F.rpad(F.regexp_extract(ending, r"^\.(\d+)", 1), 6, "0")
+    seconds = F.when(has_time, F.concat(F.substring(text, 18, 2), F.lit("."), fraction)).otherwise(F.lit("0")) \
         .cast("decimal(8,6)")
-    offset = group(8)
-    zone = F.when((offset == F.lit("")) | (offset == F.lit("Z")), F.lit("UTC")).otherwise(offset)
+    zone = F.when(ending.rlike(r"[+-]"), F.right(text, F.lit(6))).otherwise(F.lit("UTC"))
     stamp = F.try_make_timestamp(
-        group(1).cast("int"), group(2).cast("int"), group(3).cast("int"),
-        F.when(has_time, group(4).cast("int")).otherwise(F.lit(0)),
-        F.when(has_time, group(5).cast("int")).otherwise(F.lit(0)),
-        seconds, zone)
+        digits(1, 4), digits(6), digits(9), F.when(has_time, digits(12)).otherwise(F.lit(0)),
+        F.when(has_time, digits(15)).otherwise(F.lit(0)), seconds, zone)
     return F.when(matches, stamp)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators import sinks, transform
 from quayside.plans.records import DEFAULT_AT
-from quayside.session import work_path
+from quayside.session import work_path, written_meanwhile
 from quayside.sources import landed
 from quayside.tables import read_table, table_path
 
@@ -60,12 +60,11 @@ def publish_landed_json(spark: SparkSession, root: str, at: datetime | str = DEF
 
     With ``strict_dates`` the load stops before writing when a record has a date text
     that is not a valid date; otherwise such records load with a null date. The lines
-    are parsed once and kept for the check and both writes.
+    are parsed once for the check and both writes.
     """
     target = target or work_path(spark, "landed-published")
     quarantine = quarantine or work_path(spark, "landed-quarantine")
-    parsed = landed.parse_lines(lines(spark, root)).persist()
-    try:
+    with written_meanwhile(landed.parse_lines(lines(spark, root)).drop("_record"), "landed-parsed") as parsed:
         records = parsed.where(F.col("reason").isNull()).select(*[f.name for f in landed.RECORD_SCHEMA.fields])
         bad = parsed.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
         if strict_dates and landed.invalid_dates_report(records).limit(1).count():
@@ -74,8 +73,6 @@ def publish_landed_json(spark: SparkSession, root: str, at: datetime | str = DEF
         sinks.write_overwrite(bad, quarantine, sources=inputs)
         rows = transform.stamped_distinct(records.drop("file_path", "line_no"), at=at)
         sinks.write_partitioned(rows, target, sources=inputs)
-    finally:
-        parsed.unpersist()
     return sinks.read_back(spark, target, rows.schema)
 
 

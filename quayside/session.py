@@ -8,10 +8,14 @@ state store so streaming state does not live on the JVM heap.
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.sources.storage import Folder
+
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -65,6 +69,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     Later steps read the files, also after executors are lost. Spark knows the size of what it
     reads, so it can send a small table to every task instead of shuffling the other side of a join.
     """
-    path = work_path(df.sparkSession, name)
+    return _written(df, work_path(df.sparkSession, name))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextlib.contextmanager
+def written_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like :func:`written`, for several uses within a ``with`` block; the files are removed after it."""
+    path = work_path(df.sparkSession, name)
+    try:
+        yield _written(df, path)
+    finally:
+        Folder(df.sparkSession, path).remove()
