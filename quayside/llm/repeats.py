@@ -30,7 +30,7 @@ PIECE = 128
 SHARD_BYTES = 250_000
 SHARED_STRETCHES = 4000
 SEPARATOR = 1
-STRETCHES = "id bigint, version bigint, first int, windows int, leader bigint, digest binary"
+STRETCHES = "id bigint, version bigint, first int, windows int, times int, leader bigint, digest binary"
 
 
 def _smallest(values: np.ndarray, span: int) -> np.ndarray:
@@ -88,9 +88,9 @@ def _dealt(rows: DataFrame, apart: list[str]) -> DataFrame:
     return rows.withColumn("_part", F.pmod(F.xxhash64(*apart), F.lit(SALTS)).cast("int"))
 
 
-def _counted(dealt: DataFrame, keys: list[str], count: str, *more: Column) -> DataFrame:
-    """Rows per key, and in the bits of ``<count>_parts`` the parts that a key has rows in."""
-    return dealt.groupBy(*keys).agg(F.count(F.lit(1)).alias(count),
+def _counted(dealt: DataFrame, keys: list[str], count: str, *more: Column, each: str = "1") -> DataFrame:
+    """Rows per key (or the sum of ``each``), and in the bits of ``<count>_parts`` the parts that a key has rows in."""
+    return dealt.groupBy(*keys).agg(F.sum(F.expr(each)).cast("long").alias(count),
                                     F.bit_or(F.expr("shiftleft(1L, _part)")).alias(f"{count}_parts"), *more)
 
 
@@ -118,34 +118,40 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
             for text in texts:
                 data = text.as_py().encode()
                 first, windows, leader = stretches(np.frombuffer(data, np.uint8), length)
-                found.append((first, windows, leader))
-                digests += [hashlib.blake2b(data[a:a + n + length - 1], digest_size=16).digest()
-                            for a, n in zip(first.tolist(), windows.tolist())]
+                own = [hashlib.blake2b(data[a:a + n + length - 1], digest_size=16).digest()
+                       for a, n in zip(first.tolist(), windows.tolist())]
+                # One character or pattern over and over gives equal stretches in a row: one row.
+                new = np.array([True, *[a != b for a, b in zip(own, own[1:])]])
+                at = np.flatnonzero(new)
+                found.append((first[at], windows[at], np.diff(np.r_[at, len(own)]), leader[at]))
+                digests += [own[i] for i in at]
             if found:
-                row = np.repeat(np.arange(len(found)), [len(first) for first, _, _ in found])
-                first, windows, leader = (np.concatenate(c) for c in zip(*found))
+                row = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+                first, windows, times, leader = (np.concatenate(c) for c in zip(*found))
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(row)), versions.take(pa.array(row)), pa.array(first, pa.int32()),
-                     pa.array(windows, pa.int32()), pa.array(leader), pa.array(digests, pa.binary())],
-                    names=["id", "version", "first", "windows", "leader", "digest"])
+                     pa.array(windows, pa.int32()), pa.array(times, pa.int32()), pa.array(leader), pa.array(digests, pa.binary())],
+                    names=["id", "version", "first", "windows", "times", "leader", "digest"])
 
     every = _dealt(stored(rows.mapInArrow(cut, STRETCHES), "stretches"), ["id", "version", "first"])
     # One row per distinct stretch, with one place where it stands: the values of one row.
     place = ["id", "version", "first", "windows"]
-    kinds = _dealt(_counted(every, ["leader", "digest"], "copies", *[F.first(c).alias(c) for c in place]), ["digest"])
+    kinds = _dealt(_counted(every, ["leader", "digest"], "copies", *[F.first(c).alias(c) for c in place], each="times"), ["digest"])
     leaders = _per_part(_counted(kinds, ["leader"], "kinds"), "kinds")
     shared = stored(kinds.join(leaders, ["leader", "_part"], "left").where("copies > 1 or kinds > 1").drop("_part"), "shared")
     mixed, copied = shared.where("kinds > 1"), shared.select("leader", "digest", "copies", "copies_parts")
 
     # The texts of those stretches, taken out of their documents.
-    places = mixed.groupBy("id", "version").agg(F.collect_list(F.struct("leader", "copies", "kinds", "first", "windows")).alias("cuts"))
+    # What says where they stand is written first: where it is small, no text has to move.
+    places = stored(mixed.groupBy(F.col("id").alias("_i"), F.col("version").alias("_v")).agg(
+        F.collect_list(F.struct("leader", "copies", "kinds", "first", "windows")).alias("cuts")), "places")
     bytes_ = F.encode("text", "UTF-8")
     texts = stored(
-        rows.dropDuplicates(["id", "version"]).join(places.withColumnsRenamed({"id": "_i", "version": "_v"}),
-                                                    F.col("id").eqNullSafe(F.col("_i")) & (F.col("version") == F.col("_v")))
+        rows.join(places, F.col("id").eqNullSafe(F.col("_i")) & (F.col("version") == F.col("_v")))
         .select("id", "version", bytes_.alias("data"), F.explode("cuts").alias("c"))
         .select("id", "version", "c.first", "c.leader", "c.copies", "c.kinds",
-                F.substring("data", F.col("c.first") + 1, F.col("c.windows") + (length - 1)).alias("data")), "mixed")
+                F.substring("data", F.col("c.first") + 1, F.col("c.windows") + (length - 1)).alias("data"))
+        .dropDuplicates(["id", "version", "first"]), "mixed")
 
     few = texts.where(F.col("kinds") <= SHARED_STRETCHES)
     size = few.agg(F.sum(F.length("data"))).first()[0] or 0
@@ -178,7 +184,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     split = (windows.join(again, ["leader", "window", "_part"], "left_semi")
              .select("id", "version", "first", "copies", run.alias("runs")))
 
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("windows").alias("end")))
+    whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("windows") * F.col("times")).alias("end")))
     marks = (every.join(_per_part(copied, "copies"), ["leader", "digest", "_part"], "left_semi").select("id", "version", "first", whole.alias("runs"))
              .unionByName(sorted_.unionByName(split).where((F.col("copies") == 1) & (F.size("runs") > 0)).drop("copies")))
     covered = F.transform("runs", lambda r: F.struct((r["start"] + F.col("first")).alias("start"),
@@ -217,7 +223,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     is removed. A null text counts as empty. A cut may fall inside a character, so ``kept`` is
     binary.
     """
-    found = repeated_spans(docs, length, id_col, text_col)
+    found = stored(repeated_spans(docs, length, id_col, text_col), "repeats")
     rows = docs.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias("_text"))
     joined = rows.join(found, F.col(id_col).eqNullSafe(F.col("id")) & (F.xxhash64("_text") == F.col("version")), "left")
     none = F.array().cast("array<struct<start: int, end: int>>")
