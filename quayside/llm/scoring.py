@@ -38,7 +38,7 @@ FREQUENT, VOCABULARY = 10, 4
 # Every token is learnt from once, or more often in a small corpus, until so many are drawn.
 LEAST_DRAWS = 1_500_000
 ROUNDS = 3
-BLOCKS = ("block string, ids array<bigint>, held_out array<boolean>, lengths array<int>, low binary, high binary, "
+BLOCKS = ("block bigint, ids array<bigint>, held_out array<boolean>, lengths array<int>, low binary, high binary, "
           "words array<bigint>, counts array<bigint>, classes array<int>")
 
 
@@ -76,13 +76,13 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             learn = np.repeat(~part.column("held_out").to_numpy(zero_copy_only=False), lengths)
             hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False).astype(object), categorize=False)
             classes = np.r_[word_classes(coded.dictionary), END].astype(np.uint8)
-            row = {"block": f"{TaskContext.get().partitionId()}-{number}", "ids": part.column("id"),
+            row = {"block": (TaskContext.get().partitionId() << 32) + number, "ids": part.column("id"),
                    "held_out": part.column("held_out"), "lengths": lengths.astype(np.int32),
                    "low": tokens.astype(np.uint16).tobytes(), "high": (tokens >> 16).astype(np.uint16).tobytes(),
                    "words": np.r_[hashes.astype(np.uint64).view(np.int64), 0],
                    "counts": np.bincount(tokens[learn], minlength=known + 1), "classes": classes}
             number += 1
-            kinds = [pa.string(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(),
+            kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(),
                      pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([v.to_pylist() if isinstance(v, pa.Array) else v], k) for v, k in zip(row.values(), kinds)],
@@ -140,51 +140,91 @@ class LogBilinear:
             noise: int = 16, rate: float = 0.05) -> None:
         """One pass of noise-contrastive estimation: tell the true group, and the true unit in
         it, from others drawn by frequency. Steps are scaled as in AdaGrad, by ``seen``."""
-        p, batch = self.params, 64 * len(self.group_share)
+        p, batch, groups = self.params, 64 * len(self.group_share), len(self.group_share)
+        several, edges = np.diff(self.bounds) > 1, np.cumsum(self.share)
+        group_edges = np.cumsum(self.group_share)
+        shift = {k: p[k] - np.log(noise * share).astype(np.float32) for k, share in
+                 (("group_bias", self.group_share), ("bias", self.share))}
+        odds = lambda scores: 1 / (1 + np.exp(-np.clip(scores, -30, 30, out=scores), out=scores))
         order = rng.permutation(len(units))
         for at in range(0, len(order), batch):
             pick = order[at:at + batch]
+            # Tokens of one group stand together, and share the noise drawn for it.
+            pick = pick[np.argsort(self.group[units[pick]].astype(np.uint16), kind="stable")]
             a, b, c = two[pick], one[pick], units[pick]
+            g, n = self.group[c], np.float32(len(pick))
             context = p["near"] * p["r"][b] + p["far"] * p["r"][a]
-            back, grad = np.zeros_like(context), {k: np.zeros_like(v) for k, v in p.items()}
-
-            def contrast(rows, true, share, q, bias, q_grad, bias_grad):
-                others = np.searchsorted(np.cumsum(share), rng.random(noise) * share.sum()).clip(max=len(share) - 1)
-                h = context[rows]
-                shift = bias - np.log(noise * share).astype(np.float32)
-                odds = lambda scores, which: 1 / (1 + np.exp(-np.clip(scores + shift[which], -30, 30)))
-                right = (odds(np.einsum("nd,nd->n", h, q[true]), true) - 1) / np.float32(len(pick))
-                wrong = odds(h @ q[others].T, others) / np.float32(len(pick))
-                back[rows] += right[:, None] * q[true] + wrong @ q[others]
-                q_grad += _summed(true, right[:, None] * h, q) + _summed(others, wrong.T @ h, q)
-                bias_grad += np.bincount(true, right, len(bias)) + np.bincount(others, wrong.sum(axis=0), len(bias))
-
-            contrast(slice(None), self.group[c], self.group_share, p["group_q"], p["group_bias"], grad["group_q"], grad["group_bias"])
-            for rows, low, high in self._by_group(c):
-                mine = slice(low, high)
-                contrast(rows, c[rows] - low, self.share[mine], p["q"][mine], p["bias"][mine], grad["q"][mine], grad["bias"][mine])
+            grad = {k: np.zeros_like(v) for k, v in p.items()}
+
+            others = np.searchsorted(group_edges, rng.random(noise) * group_edges[-1]).clip(max=groups - 1)
+            q = p["group_q"]
+            right = (odds(np.einsum("nd,nd->n", context, q[g]) + shift["group_bias"][g]) - 1) / n
+            wrong = odds(context @ q[others].T + shift["group_bias"][others]) / n
+            back = right[:, None] * q[g] + wrong @ q[others]
+            grad["group_q"] += _summed(g, right[:, None] * context, q) + _summed(others, wrong.T @ context, q)
+            grad["group_bias"] += np.bincount(g, right, groups) + np.bincount(others, wrong.sum(axis=0), groups)
+
+            rows = np.flatnonzero(several[g])
+            if len(rows):
+                h, c, g, q = context[rows], c[rows], g[rows], p["q"]
+                starts = np.flatnonzero(np.r_[True, g[1:] != g[:-1]])
+                own, which = g[starts], np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(g)]))
+                drawn = np.searchsorted(edges, own[:, None] + rng.random((len(own), noise)))
+                drawn = np.clip(drawn, self.bounds[own][:, None], self.bounds[own + 1][:, None] - 1)
+                right = (odds(np.einsum("nd,nd->n", h, q[c]) + shift["bias"][c]) - 1) / n
+                cuts, other_q = [*starts.tolist(), len(g)], q[drawn]
+                wrong, pull, pulled = np.empty((len(g), noise), np.float32), np.empty_like(h), np.empty_like(other_q)
+                for low, high, near_q in zip(cuts, cuts[1:], other_q):
+                    np.matmul(h[low:high], near_q.T, out=wrong[low:high])
+                wrong = odds(wrong + shift["bias"][drawn][which]) / n
+                for i, (low, high) in enumerate(zip(cuts, cuts[1:])):
+                    np.matmul(wrong[low:high], other_q[i], out=pull[low:high])
+                    np.matmul(wrong[low:high].T, h[low:high], out=pulled[i])
+                back[rows] += right[:, None] * q[c] + pull
+                grad["q"] += _summed(np.r_[c, drawn.reshape(-1)], np.concatenate([right[:, None] * h, pulled.reshape(-1, h.shape[1])]), q)
+                grad["bias"] += np.bincount(np.r_[c, drawn.reshape(-1)], np.r_[right, np.add.reduceat(wrong, starts, axis=0).reshape(-1)], len(q))
             grad["r"] += _summed(np.r_[a, b], np.concatenate([back * p["far"], back * p["near"]]), p["r"])
             grad["near"], grad["far"] = (back * p["r"][b]).sum(axis=0), (back * p["r"][a]).sum(axis=0)
-            for k, g in grad.items():
-                seen[k] += g * g
-                p[k] -= rate * g / np.sqrt(seen[k])
-
-    def log10(self, two: np.ndarray, one: np.ndarray, units: np.ndarray, at_once: int = 1 << 15) -> np.ndarray:
+            for k, slope in grad.items():
+                seen[k] += slope * slope
+                step = rate * slope / np.sqrt(seen[k])
+                p[k] -= step
+                if k in shift:
+                    shift[k] -= step
+
+    def log10(self, two: np.ndarray, one: np.ndarray, units: np.ndarray, at_once: int = 1 << 19) -> np.ndarray:
         """log10 probability of each unit after the two before it, normalised over all units."""
-        p, found = self.params, np.zeros(len(units))
-
-        def normalised(scores: np.ndarray, true: np.ndarray) -> np.ndarray:
-            scores -= scores.max(axis=1, keepdims=True)
-            told = scores[np.arange(len(true)), true]
-            return told - np.log(np.exp(scores, out=scores).sum(axis=1))
-
-        for at in range(0, len(units), at_once):
-            part = slice(at, at + at_once)
-            c, out = units[part], found[part]
-            context = p["near"] * p["r"][one[part]] + p["far"] * p["r"][two[part]]
-            out += normalised(context @ p["group_q"].T + p["group_bias"], self.group[c])
-            for rows, low, high in self._by_group(c):
-                out[rows] += normalised(context[rows] @ p["q"][low:high].T + p["bias"][low:high], c[rows] - low)
+        pieces = [self._log10(two[at:at + at_once], one[at:at + at_once], units[at:at + at_once])
+                  for at in range(0, len(units), at_once)]
+        return np.concatenate(pieces) if pieces else np.zeros(0)
+
+    def _log10(self, two: np.ndarray, one: np.ndarray, units: np.ndarray, at_once: int = 1 << 17) -> np.ndarray:
+        p = self.params
+
+        def log_total(h: np.ndarray, q: np.ndarray, bias: np.ndarray) -> np.ndarray:
+            """Log of the summed exponentials of the scores of all ``q``, a block of rows at a time."""
+            total, size = np.empty(len(h), np.float32), max(1, at_once // len(q))
+            longest = lambda vectors: float(np.sqrt(np.einsum("nd,nd->n", vectors, vectors).max()))
+            tame = longest(h) * longest(q) + float(np.abs(bias).max()) < 60  # no score leaves the range of numbers
+            for at in range(0, len(h), size):
+                scores = h[at:at + size] @ q.T
+                scores += bias
+                highest = 0 if tame else scores.max(axis=1, keepdims=True)
+                if not tame:
+                    scores -= highest
+                total[at:at + size] = np.log(np.exp(scores, out=scores) @ np.ones(len(q), np.float32)) + np.reshape(highest, -1)
+            return total
+
+        # The groups' probabilities depend on the context alone, and many tokens share theirs.
+        contexts, which = np.unique(two * len(p["r"]) + one, return_inverse=True)
+        vectors = p["near"] * p["r"][contexts % len(p["r"])] + p["far"] * p["r"][contexts // len(p["r"])]
+        g = self.group[units]
+        found = (np.einsum("nd,nd->n", vectors[which], p["group_q"][g]) + p["group_bias"][g]).astype(np.float64)
+        found -= log_total(vectors, p["group_q"], p["group_bias"])[which]
+        for rows, low, high in self._by_group(units):
+            seen, at = np.unique(which[rows], return_inverse=True)
+            c, q, bias = units[rows] - low, p["q"][low:high], p["bias"][low:high]
+            found[rows] += np.einsum("nd,nd->n", vectors[which[rows]], q[c]) + bias[c] - log_total(vectors[seen], q, bias)[at]
         return found / np.log(10)
 
 
@@ -237,8 +277,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     spread = (blocks.select("block", F.posexplode(F.arrays_zip("words", "counts", "classes")).alias("place", "w"))
               .select("block", "place", F.col("w.words").alias("word"), F.col("w.counts").alias("n"),
                       F.col("w.classes").alias("class")))
-    counted = stored(spread.select("block", "place", "word", "class", F.sum("n").over(word).alias("total"),
-                                   (F.min(here).over(word) == here).alias("once")), "word-counts")
+    counted = spread.select("block", "place", "word", "class", F.sum("n").over(word).alias("total"),
+                            (F.min(here).over(word) == here).alias("once"))
+    counted = stored(counted.withColumn("word", F.when(F.col("once") & (F.col("total") >= FREQUENT), F.col("word"))), "word-counts")
     sums = np.zeros((CLASSES, 2))
     for row in (counted.where("once and total > 0").groupBy("class")
                 .agg(F.sum("total").alias("n"), F.count(F.lit(1)).alias("distinct")).collect()):
