@@ -49,10 +49,15 @@ def _guard(df: DataFrame, path: str, sources: Iterable[str] | None) -> None:
 def write_overwrite(df: DataFrame, path: str, format: str = "parquet",
                     partition_by: Iterable[str] = (), sources: Iterable[str] | None = None,
                     **options) -> None:
-    """Replace the whole table at ``path``, partitions absent from ``df`` included."""
+    """Replace the whole table at ``path``, partitions absent from ``df`` included.
+
+    With ``partition_by`` the rows of a partition are brought together first, so it gets a few
+    files and not one from every task.
+    """
     _guard(df, path, sources)
-    writer = df.write.mode("overwrite").format(format).option("partitionOverwriteMode", "static")
     by = list(partition_by)
+    rows = cluster_for_write(df, by, [c for c in ("date",) if c in df.columns]) if by else df
+    writer = rows.write.mode("overwrite").format(format).option("partitionOverwriteMode", "static")
     if by:
         writer = writer.partitionBy(*by)
     with microsecond_timestamps(df.sparkSession):
@@ -132,6 +137,13 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path, jvm
 
 
+def ensure_same_storage(spark: SparkSession, *paths: str) -> None:
+    """Refuse paths on different file systems, between which a table can't be moved by renaming."""
+    homes = {_hadoop_fs(spark, p)[0].getUri().toString() for p in paths}
+    if len(homes) > 1:
+        raise ValueError(f"cannot swap tables between file systems: {sorted(homes)}")
+
+
 def swap_in(spark: SparkSession, staged: str, target: str, retired: str) -> None:
     """Move a fully written ``staged`` table into place at ``target``.
 
@@ -145,9 +157,7 @@ def swap_in(spark: SparkSession, staged: str, target: str, retired: str) -> None
     fs, target_path, jvm = _hadoop_fs(spark, target)
     staged_path = jvm.org.apache.hadoop.fs.Path(staged)
     retired_path = jvm.org.apache.hadoop.fs.Path(retired)
-    homes = {_hadoop_fs(spark, p)[0].getUri().toString() for p in (staged, target, retired)}
-    if len(homes) > 1:
-        raise ValueError(f"cannot swap tables between file systems: {sorted(homes)}")
+    ensure_same_storage(spark, staged, target, retired)
     had_table = fs.exists(target_path)
     if had_table:
         fs.mkdirs(retired_path.getParent())

@@ -71,6 +71,7 @@ def transform_stage(spark: SparkSession, landing_out: str, target: str,
     merged = sinks.read_back(spark, landing_out, schema)
     rows = transform.stamped_distinct(merged, date_col, at)
     staged = work_path(spark, "publish-staged")
+    sinks.ensure_same_storage(spark, staged, target)
     sinks.write_partitioned(rows, staged, sort_by=(date_col,), sources=[landing_out, target])
     sinks.swap_in(spark, staged, target, work_path(spark, "publish-retired"))
     return sinks.read_back(spark, target, rows.schema)
@@ -89,6 +90,7 @@ def ingest_and_publish(spark: SparkSession, landing: str, landing_out: str, targ
     the same inputs and ``at`` gives the same table: nothing lost, nothing twice.
     """
     _disjoint(landing=landing, landing_out=landing_out, target=target)
+    sinks.ensure_same_storage(spark, work_path(spark, "publish-staged"), target)
     at = transform.as_instant(at)
     copy_stage(spark, landing, landing_out, format, schema, num_files)
     return transform_stage(spark, landing_out, target, schema, at, date_col)
