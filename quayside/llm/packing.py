@@ -163,23 +163,23 @@ def plan(counts: dict[int, int], capacity: int, max_documents: int, max_attentio
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2,
          max_documents: int | None = None, max_attention: int | None = None,
-         weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
+         weights: tuple[float, float, float] = (1.0, 1.0, 1.0),
          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, piece, start, length, ids_crc32, sequence_id, offset): one row per piece.
 
     Every sequence holds at most ``capacity`` tokens, ``max_documents`` pieces and
-    ``max_attention`` attention cost; the last two don't bind by default. Both selection
-    rules are tried on the counts and the one with fewer sequences is used. A null or empty
-    text is one piece with the end token alone. Repeated rows are packed each on their own.
-    A capacity that can't hold a full piece (``max_attention`` below ``capacity`` squared)
-    is an error.
+    ``max_attention`` attention cost (the sum of squared piece lengths); by default the last two
+    are as large as the tokens allow. What is left of all three chooses the sequence for a piece, by
+    ``weights``. Both selection rules are tried on the counts and the one with fewer sequences is
+    used. A null or empty text is one piece with the end token alone. Repeated rows are packed
+    each on their own. A limit that can't hold the longest piece is an error.
     """
     max_documents = max_documents or capacity
     max_attention = max_attention or capacity ** 2
-    if max_attention < capacity ** 2:
-        raise ValueError("max_attention must allow one full piece: capacity squared")
     pieces = stored(token_pieces(docs, tokenizer, capacity, end_id, id_col, text_col), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    if max(counts, default=0) ** 2 > max_attention:
+        raise ValueError(f"max_attention must allow the longest piece: {max(counts)} squared")
     runs, _ = min((plan(counts, capacity, max_documents, max_attention, rule, weights) for rule in ("norm", "dot")),
                   key=lambda found: found[1])
     table = np.array(sorted(runs), np.int64).reshape(-1, 6)
