@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.storage import stored
-from quayside.llm.text import lower_ascii, words
+from quayside.session import written_meanwhile
 
 CLASSES = 64
 END = CLASSES - 1  # class of the end of a text; also stands before its first word
@@ -62,13 +62,30 @@ def _tokens(row: dict) -> np.ndarray:
     return np.frombuffer(row["low"], np.uint16) + (np.frombuffer(row["high"], np.uint16).astype(np.int64) << 16)
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The blocks of a batch, their lists as numpy arrays; ids stay in Arrow, since some may be null."""
+    for at in range(batch.num_rows):
+        row = {name: batch.column(name)[at] for name in batch.schema.names}
+        yield {name: value.as_py() if not isinstance(value, pa.ListScalar) else value.values if name == "ids"
+               else value.values.to_numpy(zero_copy_only=False) for name, value in row.items()}
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, A-Z lower-cased, and how many each text has."""
+    plain = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    found = pc.ascii_split_whitespace(plain)
+    # A text without words is split into one empty string.
+    filled = pc.not_equal(plain, "")
+    return found.filter(filled).flatten(), np.where(filled, found.value_lengths(), 0)
+
+
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = 0
     for batch in batches:
         for at in range(0, batch.num_rows, BLOCK_DOCS):
             part = batch.slice(at, BLOCK_DOCS)
-            coded = pc.dictionary_encode(part.column("words").flatten())
-            sizes = part.column("words").value_lengths().to_numpy()
+            spoken, sizes = _split(part.column("text"))
+            coded = pc.dictionary_encode(spoken)
             known = len(coded.dictionary)
             # The end of each text is a token too, with the number after the last word's.
             tokens = np.insert(coded.indices.to_numpy().astype(np.int64), np.cumsum(sizes), known)
@@ -237,11 +254,11 @@ def _train(blocks: DataFrame, model: LogBilinear, learnt: int) -> None:
             rng, drawn = np.random.default_rng([turn, TaskContext.get().partitionId()]), 0
             seen = {k: np.full_like(v, 1e-6) for k, v in model.params.items()}
             for batch in batches:
-                for row in batch.to_pylist():
-                    lengths = np.array(row["lengths"])
-                    units = model.units(np.array(row["words"]), np.array(row["classes"]))[0][_tokens(row)]
+                for row in _rows(batch):
+                    lengths = row["lengths"]
+                    units = model.units(row["words"], row["classes"])[0][_tokens(row)]
                     two, one = _before(units, np.cumsum(lengths) - 1, model.end)
-                    mine = np.repeat(~np.array(row["held_out"]) & (np.arange(len(lengths)) % ROUNDS == turn), lengths)
+                    mine = np.repeat(~row["held_out"] & (np.arange(len(lengths)) % ROUNDS == turn), lengths)
                     for _ in range(passes):
                         model.fit(two[mine], one[mine], units[mine], rng, seen)
                     drawn += int(mine.sum())
@@ -251,10 +268,11 @@ def _train(blocks: DataFrame, model: LogBilinear, learnt: int) -> None:
 
         kinds = ", ".join(["drawn bigint", *[f"{k} binary" for k in model.params]])
         total, sums = 0, {k: np.zeros(v.shape) for k, v in model.params.items()}
-        for row in stored(blocks.mapInArrow(learn, kinds), "networks").toLocalIterator():
-            total += row["drawn"]
-            for k, v in sums.items():
-                v += row["drawn"] * np.frombuffer(row[k], np.float32).reshape(v.shape)
+        with written_meanwhile(blocks.mapInArrow(learn, kinds), "networks") as networks:
+            for row in networks.toLocalIterator():
+                total += row["drawn"]
+                for k, v in sums.items():
+                    v += row["drawn"] * np.frombuffer(row[k], np.float32).reshape(v.shape)
         if total:
             model.params = {k: (v / total).astype(np.float32) for k, v in sums.items()}
 
@@ -268,7 +286,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     tokens that occur in training documents. Repeated rows stay repeated.
     """
     blocks = stored(docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(held_out, F.lit(True)).alias("held_out"),
-                                words(lower_ascii(F.col(text_col))).alias("words")).mapInArrow(_encode, BLOCKS), "blocks")
+                                F.col(text_col).cast("string").alias("text")).mapInArrow(_encode, BLOCKS), "blocks")
 
     # Each word's corpus-wide count, at its place in each block's vocabulary; one of the rows
     # of a word stands for it when distinct words are counted.
@@ -296,20 +314,20 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 tokens = _tokens(row)
                 ends = np.cumsum(row["lengths"]) - 1
                 starts = np.r_[0, ends[:-1] + 1]
-                totals, classes = np.array(row["totals"], np.int64), np.array(row["classes"], np.uint8)
+                totals, classes = row["totals"], row["classes"]
                 weight = np.log10(totals + SMOOTHING)
                 per_text = lambda values: np.add.reduceat(values, starts)
                 base = per_text((weight - overall)[tokens])
-                units, own = network.units(np.array(row["words"]), classes)
+                units, own = network.units(row["words"], classes)
                 within = np.where(own | (classes == END), 0, weight - in_class[classes])
                 model = per_text(within[tokens] + network.log10(*_before(units[tokens], ends, network.end), units[tokens]))
                 known = per_text((totals > 0).astype(np.int64)[tokens])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["ids"], pa.int64()), pa.array(row["held_out"], pa.bool_()),
+                    [row["ids"], pa.array(row["held_out"], pa.bool_()),
                      pa.array(row["lengths"], pa.int64()), pa.array(known), pa.array(np.full(len(ends), int(learnt))),
                      pa.array(base), pa.array(model)],
                     names=["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
