@@ -7,7 +7,7 @@ return the columns of the documents table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import decontamination, language, lines, near_duplicates, packing
@@ -17,6 +17,11 @@ from quayside.llm.text import keep_columns
 from quayside.tables import read_table
 
 
+def rest_of(docs: DataFrame, *used: str) -> Column:
+    """All columns of ``docs`` but ``used``, as one."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in used])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops documents without any recognisable language; fills in missing languages.
 
@@ -26,14 +31,18 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
     tagger = language.train_tagger(docs)
     if tagger is None:
         return docs.where(language.has_letter(F.col("text")))
-    tagged = language.identify(docs, tagger)
+    # The row goes along as one column, so none of its columns is taken for a result.
+    tagged = language.identify(docs.select("text", rest_of(docs, "text").alias("rest")), tagger)
     kept = tagged.where(F.col("lang_pred") != language.UNKNOWN)
-    return keep_columns(kept.withColumn("lang", F.coalesce("lang", "lang_pred")), docs)
+    return keep_columns(kept.select("text", "rest.*", F.col("lang_pred").alias("_found"))
+                        .withColumn("lang", F.coalesce("lang", "_found")), docs)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Takes boilerplate lines out of the texts; every document stays."""
-    cleaned = lines.remove_boilerplate(docs, min_sites=10)
+    used = ("doc_id", "source", "text")
+    cleaned = (lines.remove_boilerplate(docs.select(*used, rest_of(docs, *used).alias("rest")), min_sites=10)
+               .select(*used, "rest.*"))
     return keep_columns(cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)), docs)
 
 
