@@ -23,8 +23,9 @@ from quayside.llm.components import connected_components, spanning_edges
 from quayside.llm.storage import stored
 from quayside.llm.text import lower_ascii, shingle_hashes, words
 
-# Variants that one task sorts at a time, and fingerprints expanded at a time.
+# Variants that one task sorts at a time, variants that one task makes, and fingerprints expanded at a time.
 BUCKET_VARIANTS = 1 << 20
+TASK_VARIANTS = 1 << 22
 EXPANDED = 1024
 _LANES = np.uint64(0x0101010101010101)
 
@@ -129,7 +130,9 @@ def linked_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
         a, b = spanning_edges(own[near_enough], hub[near_enough])
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return (prints.select("fingerprint").mapInArrow(expand, "bucket int, variants binary, used binary")
+    # Fingerprints are small and their variants are not, so tasks are counted by the variants.
+    spread = prints.select("fingerprint").repartition(int(total // TASK_VARIANTS) + 1, "fingerprint")
+    return (spread.mapInArrow(expand, "bucket int, variants binary, used binary")
             .groupBy("bucket").applyInArrow(meet, "a bigint, b bigint"))
 
 
