@@ -23,6 +23,10 @@ CORE_SHARE = 0.75
 ROUNDS = 4
 MAX_DISTANCE2 = 48.0
 MIN_GROUP = 100
+# Groups whose fits share a file.
+FIT_ROWS = 100_000
+# Groups with too few texts are pooled under this name; values read "=value", a missing one "".
+POOLED = "*"
 
 
 def _repeated_words(tokens: Column) -> Column:
@@ -115,48 +119,54 @@ def robust_distances(rows: DataFrame, keys: list[str]) -> DataFrame:
     Minimum covariance determinant by concentration steps: fit mean and covariance to the
     share of a group nearest to the last fit, measure all rows again, and repeat; every
     step lowers the determinant. The first fit is around the medians.
+
+    Each fit has one row per group and is written to few files, so that Spark sees it is the
+    smaller side of the join: it goes to every task, and no group's rows are gathered.
     """
     p = len(FEATURES)
+    files = rows.select(*keys).distinct().count() // FIT_ROWS + 1
+    kept = lambda fit, name: stored(fit.repartition(files), name)
     start = rows.groupBy(*keys).agg(*[F.approx_percentile(f, 0.5).alias(f"m_{i}") for i, f in enumerate(FEATURES)])
     for i, feature in enumerate(FEATURES):
         for j in range(i + 1):
             start = start.withColumn(f"l_{i}_{j}", F.lit(4 * SCALE_FLOORS[feature] if i == j else 0.0))
-    fitted = start
+    fitted = kept(start, "robust-start")
     for _ in range(ROUNDS):
         measured = _distance2(rows, fitted, keys)
-        edge = measured.groupBy(*keys).agg(F.approx_percentile("distance2", CORE_SHARE).alias("edge"))
+        edge = kept(measured.groupBy(*keys).agg(F.approx_percentile("distance2", CORE_SHARE).alias("edge")), "robust-edge")
         core = measured.join(edge, keys).where("distance2 <= edge")
-        fitted = stored(_moments(core, keys), "robust-fit")
+        fitted = kept(_moments(core, keys), "robust-fit")
     return _distance2(rows, fitted, keys)
 
 
 def quality_rules(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5,
                   id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                  source_col: str = "source") -> DataFrame:
+                  source_col: str = "source", min_group: int = MIN_GROUP) -> DataFrame:
     """(id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     distance2, kept): one row per document.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeated`` of them in
     repeated 3-word windows. The rest is judged by its distance from the robust centre of
-    its language and source; groups of fewer than MIN_GROUP documents are judged by
+    its language and source; groups of fewer than ``min_group`` documents are judged by
     language and the smallest languages together. Null languages and sources count as
-    values of their own. Texts that are null or empty fail the base rules.
+    values of their own. Texts that are null or empty fail the base rules. Repeated rows stay
+    repeated; other columns are ignored.
     """
+    named = lambda col: F.coalesce(F.concat(F.lit("="), F.col(col).cast("string")), F.lit(""))
     stat = F.col("stats")
     measured = text_statistics(docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-        F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"),
-        F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"))).drop("text")
+        named(lang_col).alias("lang"), named(source_col).alias("source"))).drop("text")
     failed = (stat["n_words"] < min_words) | (stat["n_repeat_words"] > stat["n_words"] * max_repeated)
     rows = stored(measured.select("id", "lang", "source", "stats.*", failed.alias("base_failed"),
                                   *[f.alias(name) for f, name in zip(_features(stat), FEATURES)]), "statistics")
     judged = rows.where("not base_failed")
-    by_source = judged.groupBy("lang", "source").count().where(F.col("count") >= MIN_GROUP)
-    by_lang = judged.groupBy("lang").count().where(F.col("count") >= MIN_GROUP)
-    grouped = (rows.join(by_source.select("lang", "source", F.lit(True).alias("_s")), ["lang", "source"], "left")
-               .join(by_lang.select("lang", F.lit(True).alias("_l")), "lang", "left")
-               .withColumn("group_lang", F.when(F.col("_s") | F.col("_l"), F.col("lang")).otherwise(""))
-               .withColumn("group_source", F.when(F.col("_s"), F.col("source")).otherwise("")))
+    large = lambda *by: judged.groupBy(*by).count().where(F.col("count") >= min_group).select(*by)
+    by_source, by_lang = stored(large("lang", "source"), "large-sources"), stored(large("lang"), "large-languages")
+    grouped = (rows.join(by_source.withColumn("_s", F.lit(True)), ["lang", "source"], "left")
+               .join(by_lang.withColumn("_l", F.lit(True)), "lang", "left")
+               .withColumn("group_lang", F.when(F.col("_s") | F.col("_l"), F.col("lang")).otherwise(POOLED))
+               .withColumn("group_source", F.when(F.col("_s"), F.col("source")).otherwise(POOLED)))
     grouped = stored(grouped.drop("_s", "_l"), "groups")
     keys = ["group_lang", "group_source"]
     fine = robust_distances(grouped.where("not base_failed"), keys)
