@@ -21,6 +21,7 @@ from quayside.operators import sinks
 from quayside.operators.maintenance import partition_key
 from quayside.operators.transform import derive_date_parts, quoted, stamp_processed
 from quayside.operators.versions import KEY, LANDED, STAMP, latest_versions, version_order
+from quayside.session import written_meanwhile
 from quayside.sources.storage import Folder
 
 PLAN = "plan.json"
@@ -137,9 +138,11 @@ def erase_keys(spark: SparkSession, table: str, ids: DataFrame, col: str = "acco
     settle(spark, table)
     current = sinks.read_back(spark, table, schema, format)
     erased = ids.select(F.col(f"`{ids.columns[0]}`").alias("_erased")).where("_erased IS NOT NULL").distinct()
-    matches = quoted(col) == F.col("_erased")
-    folders = [r[0] for r in current.join(erased, matches, "left_semi").select(partition_key(by)).distinct().collect()]
-    if folders:
-        kept = current.where(partition_key(by).isin(folders)).join(erased, matches, "left_anti")
-        _rewrite(kept, table, folders, by, sort_by, format)
+    # Written first: where the ids are few, they go to the table's rows and no row has to move.
+    with written_meanwhile(erased, "erased-keys") as erased:
+        matches = quoted(col) == F.col("_erased")
+        folders = [r[0] for r in current.join(erased, matches, "left_semi").select(partition_key(by)).distinct().collect()]
+        if folders:
+            kept = current.where(partition_key(by).isin(folders)).join(erased, matches, "left_anti")
+            _rewrite(kept, table, folders, by, sort_by, format)
     return sinks.read_back(spark, table, current.schema, format)

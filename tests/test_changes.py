@@ -186,6 +186,31 @@ def test_erased_rows_leave_no_file(spark, scratch):
     assert data_files(table) == left
 
 
+@pytest.fixture()
+def rewrites(spark, monkeypatch):
+    """Plans of the rows that rewrite partitions, with a limit for sending tables to every task that small tests reach."""
+    plans, rewrite, key = [], upserts._rewrite, "spark.sql.autoBroadcastJoinThreshold"
+
+    def seen(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        rewrite(rows, *args)
+
+    monkeypatch.setattr(upserts, "_rewrite", seen)
+    old = spark.conf.get(key)
+    spark.conf.set(key, "50000")
+    yield plans
+    spark.conf.set(key, old)
+
+
+def test_erasing_few_keys_moves_no_other_row(spark, scratch, rewrites):
+    table = f"{scratch}/published"
+    published = stamped_distinct(table_of(spark, [row(i, 1, account=i) for i in range(50)]), at=day(20))
+    sinks.write_partitioned(published, table)
+    ids = spark.range(100_000).where("id % 50000 = 7")
+    assert upserts.erase_keys(spark, table, ids, schema=published.schema).count() == 49
+    assert "BroadcastHashJoin" in rewrites[0] and "SortMergeJoin" not in rewrites[0]
+
+
 def test_history_of_changes_and_changes_back(spark):
     rows = [row(1, 1, kind="a"), row(1, 2, kind="a", src="landing/b/y"), row(1, 3, kind="b"), row(1, 3, kind="a"), row(1, 4, kind="a"),
             row(1, 4, kind="a"), row(2, 1, score=NAN), row(2, 2, score=NAN), row(2, 3, score=-0.0), row(2, 4, score=0.0),
