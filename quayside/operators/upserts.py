@@ -111,19 +111,22 @@ def merge_latest(batch: DataFrame, table: str, at: datetime | str | None = None,
     current = sinks.read_back(spark, table, latest.schema, format)
     heads = current.select(quoted(key).alias("_key"), quoted(landed).alias("_landed"), F.struct(*map(quoted, by)).alias("_held"))
     met = latest.join(heads, quoted(key).eqNullSafe(F.col("_key")), "left")
-    newer = met.where(F.col("_held").isNull() | (F.struct(quoted(landed)) > F.struct(F.col("_landed").alias(landed))))
-    whole = current.select(quoted(key).alias("_same"), version_order(current, landed, (STAMP, *by)).alias("_place"))
-    tied = met.where(F.col("_held").isNotNull() & quoted(landed).eqNullSafe(F.col("_landed")))
-    tied = tied.join(whole, F.col("_key").eqNullSafe(F.col("_same"))).where(
-        version_order(latest, landed, (STAMP, *by)) > F.col("_place"))
-    changed = newer.unionByName(tied.drop("_same", "_place")).checkpoint()
-
-    touched = changed.select(*by).union(changed.where(F.col("_held").isNotNull()).select("_held.*"))
-    folders = [r[0] for r in touched.select(partition_key(by)).distinct().collect()]
-    if folders:
-        others = current.where(partition_key(by).isin(folders)).join(
-            changed.select(F.col("_key")), quoted(key).eqNullSafe(F.col("_key")), "left_anti")
-        _rewrite(others.unionByName(changed.select(*map(quoted, latest.columns))), table, folders, by, sort_by, format)
+    with written_meanwhile(met, "merge-met") as met:
+        newer = met.where(F.col("_held").isNull() | (F.struct(quoted(landed)) > F.struct(F.col("_landed").alias(landed))))
+        tied = met.where(F.col("_held").isNotNull() & quoted(landed).eqNullSafe(F.col("_landed")))
+        whole = current.select(quoted(key).alias("_same"), version_order(current, landed, (STAMP, *by)).alias("_place"))
+        # Ties are few as a rule. Written by themselves they go to the table's rows, and no whole row has to move.
+        with written_meanwhile(tied, "merge-tied") as tied:
+            tied = tied.join(whole, F.col("_key").eqNullSafe(F.col("_same"))).where(
+                version_order(latest, landed, (STAMP, *by)) > F.col("_place"))
+            changed = newer.unionByName(tied.drop("_same", "_place"))
+
+            touched = changed.select(*by).union(changed.where(F.col("_held").isNotNull()).select("_held.*"))
+            folders = [r[0] for r in touched.select(partition_key(by)).distinct().collect()]
+            if folders:
+                others = current.where(partition_key(by).isin(folders)).join(
+                    changed.select(F.col("_key")), quoted(key).eqNullSafe(F.col("_key")), "left_anti")
+                _rewrite(others.unionByName(changed.select(*map(quoted, latest.columns))), table, folders, by, sort_by, format)
     return sinks.read_back(spark, table, latest.schema, format)
 
 

@@ -211,6 +211,16 @@ def test_erasing_few_keys_moves_no_other_row(spark, scratch, rewrites):
     assert "BroadcastHashJoin" in rewrites[0] and "SortMergeJoin" not in rewrites[0]
 
 
+def test_merging_few_ties_moves_no_whole_row(spark, scratch, rewrites):
+    table = f"{scratch}/state"
+    note = F.concat_ws(" ", *[F.sha2(F.concat("row_id", F.lit(i)), 256) for i in range(4)])
+    upserts.merge_latest(table_of(spark, [row(i, 1) for i in range(2000)]).withColumn("note", note), table, day(10))
+    batch = table_of(spark, [row(i, 2) for i in range(1, 2000)] + [row(0, 1, kind="zz")]).withColumn("note", note)
+    got = upserts.merge_latest(batch, table, day(11))
+    assert got.where("processed_date = '2024-01-11'").count() == 2000
+    assert [line for line in rewrites[0].splitlines() if "BroadcastHashJoin" in line and "_same" in line]
+
+
 def test_history_of_changes_and_changes_back(spark):
     rows = [row(1, 1, kind="a"), row(1, 2, kind="a", src="landing/b/y"), row(1, 3, kind="b"), row(1, 3, kind="a"), row(1, 4, kind="a"),
             row(1, 4, kind="a"), row(2, 1, score=NAN), row(2, 2, score=NAN), row(2, 3, score=-0.0), row(2, 4, score=0.0),
